@@ -84,3 +84,11 @@ def csv_summary_rows(spark, tables):
 def csv_column_types(spark, tables):
     """Inferred type of every column of every delimited file."""
     return delimited.infer_types(csv_lines(spark, tables))
+
+
+def csv_folder_datasets(spark, tables):
+    """Every delimited file read, repaired, grouped into datasets and written as tables."""
+    from chartframe.session import new_work_dir
+    from chartframe.sources import delimited_tables
+
+    return delimited_tables.ingest_folder(csv_lines(spark, tables), new_work_dir(spark, "csv-datasets"))
