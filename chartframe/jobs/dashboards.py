@@ -101,3 +101,12 @@ def whole_dashboard(spark: SparkSession, tables: str) -> DataFrame:
         frames.append(m.withColumn("dataset", F.lit(name)))
     return reduce(lambda a, b: a.unionByName(b), frames).select(
         "dataset", "view_id", "kind", "status", "row_count", "truncated", "facts", "reason")
+
+
+def safe_order_export(spark: SparkSession, tables: str) -> DataFrame:
+    """Order rows exported to a spreadsheet-safe CSV file, as written."""
+    from chartframe.sinks.export import write_safe_csv
+
+    df = read_table(spark, tables, "shop_orders").select(
+        "order_id", "region", "product", "channel", "customer_ref", "note", "source_file")
+    return write_safe_csv(df, new_work_dir(spark, "export"))
