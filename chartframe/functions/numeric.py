@@ -11,8 +11,8 @@ _ROUND_LIMIT = 9e12
 
 def is_finite(c: Column) -> Column:
     """True for a non-null number that is neither NaN nor infinite (Spark has no isfinite)."""
-    d = c.cast("double")
-    return d.isNotNull() & ~F.isnan(d) & (F.abs(d) < F.lit(float("inf")))
+    # NaN compares above infinity in Spark, and null gives false through coalesce.
+    return F.coalesce(F.abs(c.cast("double")) < F.lit(float("inf")), F.lit(False))
 
 
 def finite_or_null(c: Column) -> Column:
@@ -47,28 +47,31 @@ def stable_round(c: Column) -> Column:
     same data gives the same value on every run and any partitioning. NaN and
     infinities pass through unchanged; null stays null.
     """
-    d = c.cast("double")
-    cut = F.format_string("%.12g", d).try_cast("double")
+    cut = F.format_string("%.12g", c.cast("double")).try_cast("double")
     scaled = F.floor(F.abs(cut) * F.lit(1e6) + F.lit(0.5)).cast("double") / F.lit(1e6)
-    rounded = F.signum(cut) * scaled
-    return (
-        F.when(d.isNull(), F.lit(None).cast("double"))
-        .when(~is_finite(cut), cut)
-        .when(F.abs(cut) >= F.lit(_ROUND_LIMIT), cut)
-        .otherwise(rounded + F.lit(0.0))
-    )
+    # NaN, infinities and null fail the comparison and pass through as they are.
+    return F.when(F.abs(cut) < F.lit(_ROUND_LIMIT), F.signum(cut) * scaled + F.lit(0.0)).otherwise(cut)
 
 
 def pearson(x: Column, y: Column) -> Column:
     """Pearson correlation aggregate over rows where both sides are non-null.
 
-    Null instead of an error when a side is constant or fewer than two pairs exist,
-    and null when NaN or infinity makes the result non-finite.
+    Null instead of an error when a side is constant or fewer than two pairs exist.
+    NaN or infinity among the values give a NaN result; pass the aggregated value
+    through :func:`finite_pearson` to turn that into null.
     """
     xd = x.cast("double")
     yd = y.cast("double")
     both = xd.isNotNull() & yd.isNotNull()
     xp = F.when(both, xd)
     yp = F.when(both, yd)
-    r = F.try_divide(F.covar_pop(xp, yp), F.stddev_pop(xp) * F.stddev_pop(yp))
+    return F.try_divide(F.covar_pop(xp, yp), F.stddev_pop(xp) * F.stddev_pop(yp))
+
+
+def finite_pearson(r: Column) -> Column:
+    """A correlation as computed by :func:`pearson`, null unless finite.
+
+    Apply it to a column holding the aggregate's result (after the aggregation),
+    not to the aggregate itself, to keep the plan's expressions small.
+    """
     return F.when(is_finite(r), r)

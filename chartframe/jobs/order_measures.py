@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartframe.functions.keys import dim_key
-from chartframe.functions.numeric import pearson, stable_round
+from chartframe.functions.numeric import finite_pearson, pearson, stable_round
 from chartframe.jobs.order_views import orders, weather
 from chartframe.jobs.sqltext import key, rounded
 from chartframe.operators import filters, views
@@ -89,10 +89,11 @@ def station_temp_humidity_corr(spark: SparkSession, tables: str) -> DataFrame:
     """Correlation of temperature and humidity per station; null, never an error, when undefined."""
     df = weather(spark, tables)
     both = F.col("temp_c").isNotNull() & F.col("humidity_pct").isNotNull()
-    return df.groupBy("station").agg(
+    agg = df.groupBy("station").agg(
         F.count_if(both).alias("n"),
-        stable_round(pearson(F.col("temp_c"), F.col("humidity_pct"))).alias("r"),
+        pearson(F.col("temp_c"), F.col("humidity_pct")).alias("r"),
     )
+    return agg.withColumn("r", stable_round(finite_pearson(F.col("r"))))
 
 
 STATION_TEMP_HUMIDITY_CORR_SQL = f"""

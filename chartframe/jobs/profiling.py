@@ -7,10 +7,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartframe.functions.numeric import finite_or_null, pearson
+from chartframe.functions.numeric import finite_or_null, finite_pearson, pearson
 from chartframe.functions.rules import default_aggregate
 from chartframe.operators import profile, text_kinds
-from chartframe.operators.columns import type_family
+from chartframe.operators.columns import literal_rows, type_family
 from chartframe.session import read_table
 
 RAW_TABLES = ["shop_orders", "station_weather", "survey_answers", "event_lines", "csv_lines",
@@ -41,7 +41,7 @@ def column_type_families(spark: SparkSession, tables: str) -> DataFrame:
     for name in RAW_TABLES:
         schema = read_table(spark, tables, name).schema
         rows += [(name, f.name, type_family(f.dataType)) for f in schema.fields]
-    return spark.createDataFrame(rows, "table_name string, column_name string, family string")
+    return literal_rows(spark, rows, "table_name string, column_name string, family string")
 
 
 def column_roles(spark: SparkSession, tables: str) -> DataFrame:
@@ -110,7 +110,8 @@ def ranked_correlations(spark: SparkSession, tables: str) -> DataFrame:
     structs = [F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), pearson(F.col(a), F.col(b)).alias("r"))
                for a, b in pairs]
     rows = df.agg(F.count(F.lit(1)).alias("n"), F.array(*structs).alias("s"))
-    out = rows.filter(F.col("n") >= 10).select(F.explode("s").alias("p")).select("p.*").filter(F.col("r").isNotNull())
+    out = rows.filter(F.col("n") >= 10).select(F.explode("s").alias("p")).select("p.*")
+    out = out.withColumn("r", finite_pearson(F.col("r"))).filter(F.col("r").isNotNull())
     from pyspark.sql import Window
 
     w = Window.orderBy(F.desc(F.abs("r")), F.asc("a"), F.asc("b"))
@@ -168,7 +169,7 @@ def name_default_aggregates(spark: SparkSession, tables: str) -> DataFrame:
         for f in read_table(spark, tables, t).schema.fields:
             if type_family(f.dataType) == "numeric":
                 rows.append((t, f.name))
-    names = spark.createDataFrame(rows, "table_name string, column_name string")
+    names = literal_rows(spark, rows, "table_name string, column_name string")
     return names.withColumn("agg", default_aggregate(F.col("column_name")))
 
 

@@ -54,3 +54,15 @@ def type_family(dt: T.DataType) -> str:
 
 def is_integer_type(dt: T.DataType) -> bool:
     return isinstance(dt, INTEGER_TYPES)
+
+
+def literal_rows(spark, rows: list[tuple], schema: str):
+    """A small DataFrame of literal rows built inside the JVM plan (no Python data path).
+
+    Used for metadata such as column lists; ``schema`` is 'name type, ...'.
+    """
+    fields = [f.strip().split(" ", 1) for f in schema.split(",")]
+    if not rows:
+        return spark.createDataFrame([], schema)
+    structs = [F.struct(*[F.lit(v).cast(t).alias(n) for (n, t), v in zip(fields, r)]) for r in rows]
+    return spark.range(1).select(F.inline(F.array(*structs)))

@@ -49,47 +49,52 @@ def _null(t: str) -> Column:
     return F.lit(None).cast(t)
 
 
-def _stats_struct(field: T.StructField, position: int, exact_median: bool) -> Column:
-    name, dt = field.name, field.dataType
-    fam = type_family(dt)
-    c = col(name)
-    d = c.cast("double") if fam == "numeric" else _null("double")
-    median = F.median if exact_median else (lambda x: F.percentile_approx(x, 0.5, MEDIAN_SKETCH_ACCURACY))
-    no_nan = F.when(~F.isnan(d), d)
-    temporal = fam == "temporal"
-    text = fam == "string"
+def _cell(field: T.StructField, position: int) -> Column:
+    """One column's value in the shared unpivot shape (typed slots per family)."""
+    fam = type_family(field.dataType)
+    c = col(field.name)
     return F.struct(
-        F.lit(name).alias("column_name"),
+        F.lit(field.name).alias("column_name"),
         F.lit(position).alias("position"),
-        F.lit(dt.simpleString()).alias("data_type"),
+        F.lit(field.dataType.simpleString()).alias("data_type"),
         F.lit(fam).alias("family"),
-        F.lit(is_integer_type(dt)).alias("integer"),
-        F.count(F.lit(1)).alias("rows"),
-        F.count(c).alias("non_null"),
-        (F.count_if(F.isnan(d)) if fam == "numeric" else F.lit(0).cast("bigint")).alias("nan_count"),
-        (F.min(d) if fam == "numeric" else _null("double")).alias("min_value"),
-        (F.max(d) if fam == "numeric" else _null("double")).alias("max_value"),
-        (F.avg(d) if fam == "numeric" else _null("double")).alias("mean"),
-        (F.stddev_samp(d) if fam == "numeric" else _null("double")).alias("std"),
-        (median(d).cast("double") if fam == "numeric" else _null("double")).alias("median"),
-        (median(no_nan).cast("double") if fam == "numeric" else _null("double")).alias("median_no_nan"),
-        (F.min(c.cast("timestamp_ntz")) if temporal else _null("timestamp_ntz")).alias("min_time"),
-        (F.max(c.cast("timestamp_ntz")) if temporal else _null("timestamp_ntz")).alias("max_time"),
-        (F.min(c.cast("string")) if text else _null("string")).alias("min_text"),
-        (F.max(c.cast("string")) if text else _null("string")).alias("max_text"),
+        F.lit(is_integer_type(field.dataType)).alias("integer"),
+        (c.cast("double") if fam == "numeric" else _null("double")).alias("d"),
+        (c.cast("timestamp_ntz") if fam == "temporal" else _null("timestamp_ntz")).alias("t"),
+        (c.cast("string") if fam == "string" else _null("string")).alias("s"),
+        c.isNotNull().alias("nn"),
     )
 
 
 def column_stats(df: DataFrame, columns: Sequence[str] | None = None, exact_median: bool = True) -> DataFrame:
     """One row per column: type, counts, numeric range / mean / std / median, time and text range.
 
-    One aggregate job. ``exact_median=False`` uses a bounded-memory quantile sketch.
+    The table is unpivoted to (column, value) and aggregated per column in one job:
+    a handful of aggregates instead of a few hundred side by side, and every column's
+    partial aggregate is combined map-side. ``exact_median=False`` uses a bounded-
+    memory quantile sketch instead of the exact median.
     """
     fields = [f for f in df.schema.fields if columns is None or f.name in columns]
     positions = {f.name: i + 1 for i, f in enumerate(df.schema.fields)}
-    structs = [_stats_struct(f, positions[f.name], exact_median) for f in fields]
-    wide = df.agg(F.array(*structs).alias("s"))
-    return wide.select(F.explode("s").alias("s")).select("s.*")
+    cells = df.select(F.explode(F.array(*[_cell(f, positions[f.name]) for f in fields])).alias("c")).select("c.*")
+    d = F.col("d")
+    no_nan = F.when(~F.isnan(d), d)
+    if exact_median:
+        med, med_nn = F.median(d), F.median(no_nan)
+    else:
+        med = F.percentile_approx(d, 0.5, MEDIAN_SKETCH_ACCURACY)
+        med_nn = F.percentile_approx(no_nan, 0.5, MEDIAN_SKETCH_ACCURACY)
+    stats = cells.groupBy("column_name", "position", "data_type", "family", "integer").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if("nn").alias("non_null"),
+        F.count_if(F.isnan(d)).alias("nan_count"),
+        F.min(d).alias("min_value"), F.max(d).alias("max_value"),
+        F.avg(d).alias("mean"), F.stddev_samp(d).alias("std"),
+        med.cast("double").alias("median"), med_nn.cast("double").alias("median_no_nan"),
+        F.min("t").alias("min_time"), F.max("t").alias("max_time"),
+        F.min("s").alias("min_text"), F.max("s").alias("max_text"),
+    )
+    return stats.select(*[c.split(" ")[0] for c in STATS_SCHEMA.split(", ")])
 
 
 def _text_value(field: T.StructField) -> Column:
@@ -116,15 +121,10 @@ def distinct_counts(df: DataFrame, columns: Sequence[str] | None = None) -> Data
     pairs = F.array(*[
         F.struct(F.lit(f.name).alias("column_name"), _text_value(f).alias("v")) for f in fields
     ])
-    present = (
+    return (
         df.select(F.explode(pairs).alias("p")).select("p.*")
-        .filter(F.col("v").isNotNull())
         .distinct()
-        .groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_count"))
-    )
-    names = df.sparkSession.createDataFrame([(f.name,) for f in fields], "column_name string")
-    return names.join(present, on="column_name", how="left").select(
-        "column_name", F.coalesce("distinct_count", F.lit(0)).alias("distinct_count")
+        .groupBy("column_name").agg(F.count("v").alias("distinct_count"))
     )
 
 
@@ -132,16 +132,17 @@ def approx_distinct_counts(df: DataFrame, columns: Sequence[str] | None = None,
                            rsd: float = DISTINCT_SKETCH_RSD) -> DataFrame:
     """HyperLogLog estimates per column, never above the non-null count; one job.
 
-    -0.0 and 0.0 hash as one value and all NaN as one, so the estimate depends only
-    on the set of values.
+    Values are unpivoted and sketched per column, so the plan holds one sketch per
+    column and partition whatever the width. -0.0 and 0.0 hash as one value and all
+    NaN as one, so the estimate depends only on the set of values.
     """
     fields = [f for f in df.schema.fields if columns is None or f.name in columns]
-    structs = []
-    for f in fields:
-        v = _text_value(f) if not isinstance(f.dataType, (T.FloatType, T.DoubleType)) else zero_normalized(col(f.name))
-        est = F.least(F.approx_count_distinct(v, rsd), F.count(col(f.name)))
-        structs.append(F.struct(F.lit(f.name).alias("column_name"), est.alias("estimate")))
-    return df.agg(F.array(*structs).alias("s")).select(F.explode("s").alias("s")).select("s.*")
+    pairs = F.array(*[F.struct(F.lit(f.name).alias("column_name"), _text_value(f).alias("v")) for f in fields])
+    return (
+        df.select(F.explode(pairs).alias("p")).select("p.*")
+        .groupBy("column_name")
+        .agg(F.least(F.approx_count_distinct("v", rsd), F.count("v")).cast("bigint").alias("estimate"))
+    )
 
 
 def profile_counts(df: DataFrame, table_name: str, exact: bool | None = None,

@@ -26,9 +26,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartframe.functions.keys import OTHER_KEY, dim_key, time_bucket
-from chartframe.functions.numeric import is_finite, pearson, stable_round
+from chartframe.functions.numeric import finite_pearson, is_finite, pearson, stable_round
 from chartframe.functions.rules import COLOUR_GROUPS, LINE_ROW_LIMIT, SCATTER_POINTS, SPLIT_GROUPS
-from chartframe.operators.columns import col, data_type, is_integer_type, resolve_column
+from chartframe.operators.columns import col, data_type, is_integer_type, literal_rows, resolve_column
 from chartframe.operators.measures import check_measure, measure
 
 Measure = tuple[str, "str | None"]
@@ -224,10 +224,11 @@ def corr_pairs(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         aggs.append(F.struct(
             F.lit(a).alias("a"), F.lit(b).alias("b"),
             F.count_if(both).alias("n"),
-            stable_round(pearson(col(a), col(b))).alias("r"),
+            pearson(col(a), col(b)).alias("r"),
         ).alias(f"p{i}"))
     wide = df.agg(*aggs)
-    return wide.select(F.explode(F.array(*[F.col(f"p{i}") for i in range(len(pairs))])).alias("p")).select("p.*")
+    rows = wide.select(F.explode(F.array(*[F.col(f"p{i}") for i in range(len(pairs))])).alias("p")).select("p.*")
+    return rows.withColumn("r", stable_round(finite_pearson(F.col("r"))))
 
 
 def view_corr(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -237,7 +238,7 @@ def view_corr(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         raise ValueError("corr takes 2 to 8 different columns")
     upper = corr_pairs(df, names).select("a", "b", "r")
     lower = upper.select(F.col("b").alias("a"), F.col("a").alias("b"), "r")
-    diag = df.sparkSession.createDataFrame([(n, n, 1.0) for n in names], "a string, b string, r double")
+    diag = literal_rows(df.sparkSession, [(n, n, 1.0) for n in names], "a string, b string, r double")
     return upper.unionByName(lower).unionByName(diag)
 
 
