@@ -16,6 +16,7 @@ from chartframe.operators.columns import col, type_family
 
 FORMULA_START = r"^[=+\-@\t\r]"
 BOM = "﻿"
+NULL_MARK = "\u0000null\u0000"
 
 
 def formula_safe(c: Column) -> Column:
@@ -50,4 +51,6 @@ def write_safe_csv(df: DataFrame, out: str, single_file: bool = True) -> DataFra
     schema = T.StructType([T.StructField(f.name, f.dataType) for f in safe.schema.fields])
     return (df.sparkSession.read.schema(schema).option("header", True).option("multiLine", True)
             .option("escape", '"').option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False).csv(out))
+            .option("ignoreTrailingWhiteSpace", False)
+            # an unquoted empty field is null, a quoted one ("") the empty string
+            .option("nullValue", NULL_MARK).option("emptyValue", "").csv(out))
