@@ -31,6 +31,7 @@ from chartframe.functions.rules import (
     YEAR_NAME,
 )
 from chartframe.operators.columns import col, is_integer_type, type_family
+from chartframe.session import spread
 
 # Median sketch accuracy: rank error about 1 / 10,000 of the group size.
 MEDIAN_SKETCH_ACCURACY = 10_000
@@ -76,7 +77,7 @@ def column_stats(df: DataFrame, columns: Sequence[str] | None = None, exact_medi
     """
     fields = [f for f in df.schema.fields if columns is None or f.name in columns]
     positions = {f.name: i + 1 for i, f in enumerate(df.schema.fields)}
-    cells = df.select(F.explode(F.array(*[_cell(f, positions[f.name]) for f in fields])).alias("c")).select("c.*")
+    cells = spread(df).select(F.explode(F.array(*[_cell(f, positions[f.name]) for f in fields])).alias("c")).select("c.*")
     d = F.col("d")
     no_nan = F.when(~F.isnan(d), d)
     if exact_median:
@@ -122,7 +123,7 @@ def distinct_counts(df: DataFrame, columns: Sequence[str] | None = None) -> Data
         F.struct(F.lit(f.name).alias("column_name"), _text_value(f).alias("v")) for f in fields
     ])
     return (
-        df.select(F.explode(pairs).alias("p")).select("p.*")
+        spread(df).select(F.explode(pairs).alias("p")).select("p.*")
         .distinct()
         .groupBy("column_name").agg(F.count("v").alias("distinct_count"))
     )
@@ -139,7 +140,7 @@ def approx_distinct_counts(df: DataFrame, columns: Sequence[str] | None = None,
     fields = [f for f in df.schema.fields if columns is None or f.name in columns]
     pairs = F.array(*[F.struct(F.lit(f.name).alias("column_name"), _text_value(f).alias("v")) for f in fields])
     return (
-        df.select(F.explode(pairs).alias("p")).select("p.*")
+        spread(df).select(F.explode(pairs).alias("p")).select("p.*")
         .groupBy("column_name")
         .agg(F.least(F.approx_count_distinct("v", rsd), F.count("v")).cast("bigint").alias("estimate"))
     )
@@ -268,7 +269,7 @@ def top_values(df: DataFrame, columns: Sequence[str], n: int = TOP_VALUES) -> Da
     """
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), col(c).cast("string").alias("value")) for c in columns])
     counts = (
-        df.select(F.explode(pairs).alias("p")).select("p.*")
+        spread(df).select(F.explode(pairs).alias("p")).select("p.*")
         .filter(F.col("value").isNotNull())
         .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("count"))
     )

@@ -46,3 +46,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one Parquet table ``<folder>/<name>.parquet``."""
     return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table over all task slots when it arrives in fewer partitions.
+
+    Wide unpivots multiply rows by the number of columns; a table stored in one or
+    two row groups would leave most cores idle. Large inputs already have more
+    partitions than slots and pass through unchanged (no extra shuffle).
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
