@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartframe.operators.columns import col, data_type, resolve_column, type_family
+from chartframe.operators.columns import col, data_type, is_integer_type, resolve_column, type_family
 
 OPERATORS = (
     "=", "!=", "<", "<=", ">", ">=", "between", "in", "not_in",
@@ -35,7 +35,7 @@ def _kind(df: DataFrame, column: str) -> str:
     return {"temporal": "time", "numeric": "number"}.get(family, "text")
 
 
-def _typed(kind: str, value) -> Column:
+def _typed(kind: str, value, integral: bool = False) -> Column:
     if value is None:
         raise ValueError("a filter value is missing")
     if kind == "time":
@@ -45,9 +45,14 @@ def _typed(kind: str, value) -> Column:
         return F.lit(text).cast("timestamp_ntz")
     if kind == "number":
         try:
-            return F.lit(float(value))
+            number = float(value)
         except (TypeError, ValueError):
             raise ValueError(f"{value!r} is not a number") from None
+        # a whole number against an integer column stays an integer, so the
+        # comparison is pushed to the scan without a cast
+        if integral and number.is_integer() and abs(number) < 2**62:
+            return F.lit(int(number))
+        return F.lit(number)
     return F.lit(str(value)[:MAX_TEXT])
 
 
@@ -61,8 +66,14 @@ def condition(df: DataFrame, spec: Mapping, base: DataFrame | None = None) -> Co
         raise ValueError(f"unknown filter operator {op!r}")
     name = resolve_column(df, spec["column"])
     kind = _kind(df, name)
-    dtype = data_type(df, name).simpleString()
-    c = col(name) if dtype == _CAST[kind] else col(name).cast(_CAST[kind])
+    # Numbers and times are compared in their own type against a typed literal:
+    # Spark widens the column only logically and unwraps the cast again, so the
+    # comparison still reaches the Parquet scan as a pushed filter.
+    c = col(name) if kind in ("number", "time") else col(name).cast("string")
+    integral = is_integer_type(data_type(df, name))
+
+    def typed(v):
+        return _typed(kind, v, integral)
 
     if op == "is_null":
         return c.isNull()
@@ -74,32 +85,32 @@ def condition(df: DataFrame, spec: Mapping, base: DataFrame | None = None) -> Co
         raise ValueError(f"operator {op!r} needs a text column, not {name!r}")
 
     if op == "=":
-        return c == _typed(kind, spec.get("value"))
+        return c == typed(spec.get("value"))
     if op == "!=":
-        return c.isNull() | (c != _typed(kind, spec.get("value")))
+        return c.isNull() | (c != typed(spec.get("value")))
     if op == "<":
-        return c < _typed(kind, spec.get("value"))
+        return c < typed(spec.get("value"))
     if op == "<=":
-        return c <= _typed(kind, spec.get("value"))
+        return c <= typed(spec.get("value"))
     if op == ">":
-        return c > _typed(kind, spec.get("value"))
+        return c > typed(spec.get("value"))
     if op == ">=":
-        return c >= _typed(kind, spec.get("value"))
+        return c >= typed(spec.get("value"))
     if op == "between":
         lo, hi = spec.get("value"), spec.get("to")
         if kind == "number" and float(lo) > float(hi):
             raise ValueError("between: the lower end is above the upper end")
-        return c.between(_typed(kind, lo), _typed(kind, hi))
+        return c.between(typed(lo), typed(hi))
     if op in ("in", "not_in"):
         values = list(dict.fromkeys(spec.get("values") or []))
         if not values or len(values) > MAX_LIST_VALUES:
             raise ValueError(f"{op} takes 1 to {MAX_LIST_VALUES} values")
-        inside = c.isin(*[_typed(kind, v) for v in values])
+        inside = c.isin(*[typed(v) for v in values])
         return inside if op == "in" else (c.isNull() | ~inside)
     if op == "contains":
-        return F.contains(F.lower(c), F.lower(_typed(kind, spec.get("value"))))
+        return F.contains(F.lower(c), F.lower(typed(spec.get("value"))))
     if op == "starts_with":
-        return F.startswith(F.lower(c), F.lower(_typed(kind, spec.get("value"))))
+        return F.startswith(F.lower(c), F.lower(typed(spec.get("value"))))
     # last n units, counted back from the latest value of the unfiltered table
     if kind != "time":
         raise ValueError("last needs a time column")
