@@ -197,3 +197,18 @@ SELECT l.k, l.g, l.v, l.total, r.rank,
        {rounded('CASE WHEN l.v IS NULL OR l.v = 0 THEN l.pos WHEN l.v < 0 THEN l.neg + l.v ELSE l.pos + l.v END')} AS y1
 FROM lay l JOIN ranked r USING (k)
 """
+
+
+def monthly_line_truncation(spark: SparkSession, tables: str) -> DataFrame:
+    """Points drawn for the monthly amount line and whether the 20,000-point limit cut it."""
+    probe = views.view_line(orders(spark, tables), "order_ts", ("sum", "amount"), "month",
+                            max_rows=views.LINE_ROW_LIMIT + 1)
+    n = F.count(F.lit(1))
+    return probe.agg(F.least(n, F.lit(views.LINE_ROW_LIMIT)).cast("bigint").alias("points"),
+                     (n > views.LINE_ROW_LIMIT).alias("truncated"))
+
+
+MONTHLY_LINE_TRUNCATION_SQL = f"""
+SELECT CAST(least(count(*), 20000) AS BIGINT) AS points, count(*) > 20000 AS truncated FROM (
+  SELECT DISTINCT {month('order_ts')} AS t FROM shop_orders WHERE order_ts IS NOT NULL LIMIT 20001)
+"""
