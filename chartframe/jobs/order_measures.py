@@ -10,22 +10,30 @@ from chartframe.functions.numeric import finite_pearson, pearson, stable_round
 from chartframe.jobs.order_views import orders, weather
 from chartframe.jobs.sqltext import key, rounded
 from chartframe.operators import filters, views
+from chartframe.functions.rules import EXACT_DISTINCT_ROW_LIMIT
 from chartframe.operators.measures import measure
+from chartframe.operators.quantiles import grouped_aggregates
 
 
 def channel_measures(spark: SparkSession, tables: str) -> DataFrame:
     """Every chart aggregate at once per sales channel, in one pass."""
     df = orders(spark, tables)
-    return df.groupBy(dim_key(F.col("channel")).alias("k")).agg(
-        measure("count").alias("rows"),
-        measure("count", "discount").alias("discounts"),
-        measure("count_distinct", "customer_ref").alias("customers"),
-        measure("sum", "amount").alias("sum_amount"),
-        measure("avg", "unit_price").alias("avg_price"),
-        measure("min", "amount").alias("min_amount"),
-        measure("max", "amount").alias("max_amount"),
-        measure("median", "amount").alias("median_amount"),
+    out = grouped_aggregates(
+        df, [dim_key(F.col("channel"))],
+        {
+            "rows": measure("count"),
+            "discounts": measure("count", "discount"),
+            "customers": measure("count_distinct", "customer_ref"),
+            "sum_amount": measure("sum", "amount"),
+            "avg_price": measure("avg", "unit_price"),
+            "min_amount": measure("min", "amount"),
+            "max_amount": measure("max", "amount"),
+        },
+        {"median_amount": F.col("amount")},
+        EXACT_DISTINCT_ROW_LIMIT, finish=stable_round,
     )
+    return out.withColumnRenamed("_k0", "k").select(
+        "k", "rows", "discounts", "customers", "sum_amount", "avg_price", "min_amount", "max_amount", "median_amount")
 
 
 CHANNEL_MEASURES_SQL = f"""
