@@ -131,3 +131,24 @@ def cube_top_keys(pair: DataFrame, n: int = 30) -> DataFrame:
         pair.join(F.broadcast(top), on="k")
         .select("k", "g", "v", "total", "rank", of_keys.alias("of_keys"))
     )
+
+
+def expand_groupings(df: DataFrame, keys: Sequence[Column], only: Sequence[tuple[int, ...]] | None = None) -> DataFrame:
+    """One row per input row and grouping: (grouping, k0, k1, <input columns>).
+
+    The same expansion a GROUPING SETS aggregate does internally, made explicit for
+    aggregates that need their own plan (exact medians by rank selection).
+    """
+    n = len(keys)
+    sets = list(only) if only is not None else groupings(n)
+    names = [f"_d{i}" for i in range(n)]
+    keyed = df.withColumns({nm: k for nm, k in zip(names, keys)})
+    none = F.lit(None).cast("string")
+    variants = F.array(*[
+        F.struct(F.lit(label(s)).alias("grouping"),
+                 (F.col(names[s[0]]) if len(s) >= 1 else none).alias("k0"),
+                 (F.col(names[s[1]]) if len(s) >= 2 else none).alias("k1"))
+        for s in sets
+    ])
+    return keyed.select(F.explode(variants).alias("_g"), *[F.col(f"`{c}`") for c in df.columns]).select(
+        "_g.grouping", "_g.k0", "_g.k1", *[F.col(f"`{c}`") for c in df.columns])
