@@ -92,3 +92,45 @@ def csv_folder_datasets(spark, tables):
     from chartframe.sources import delimited_tables
 
     return delimited_tables.ingest_folder(csv_lines(spark, tables), new_work_dir(spark, "csv-datasets"))
+
+
+_PATH_FACTS = """
+WITH f AS (
+  SELECT path, modified, length, is_link, string_split(path, '/') AS parts FROM file_listing),
+g AS (
+  SELECT *, parts[length(parts)] AS name, parts[1:length(parts) - 1] AS folders FROM f),
+h AS (
+  SELECT *, CASE WHEN contains(name, '.') THEN lower('.' || split_part(name, '.', -1)) END AS ext,
+         len(list_filter(parts, lambda p: starts_with(p, '.'))) > 0 AS hidden,
+         len(list_filter(folders, lambda x: lower(x) IN ('node_modules', '__pycache__', '$recycle.bin')
+                                       OR ends_with(lower(x), '-viz'))) > 0 AS bad_folder,
+         length(folders) > 8 AS too_deep FROM g),
+k AS (
+  SELECT *, CASE WHEN ext IN ('.csv', '.tsv', '.tab') THEN 'csv' WHEN ext IN ('.json', '.jsonl', '.ndjson') THEN 'json'
+                 WHEN ext = '.parquet' THEN 'parquet' WHEN ext = '.xlsx' THEN 'xlsx' END AS kind
+  FROM h WHERE NOT hidden AND NOT bad_folder AND NOT too_deep)
+"""
+
+READABLE_FILES_SQL = _PATH_FACTS + """
+SELECT path AS rel, ext AS extension, kind, length AS size, modified FROM k
+WHERE NOT is_link AND kind IS NOT NULL AND length > 0 AND NOT (ext = '.xlsx' AND length > 83886080)
+"""
+
+REFUSED_FILES_SQL = _PATH_FACTS + """
+SELECT rel, reason FROM (
+  SELECT path AS rel, CASE WHEN is_link THEN 'link'
+                           WHEN kind IS NOT NULL AND length = 0 THEN 'empty'
+                           WHEN ext = '.xlsx' AND length > 83886080 THEN 'too_large' END AS reason FROM k)
+WHERE reason IS NOT NULL
+"""
+
+CSV_PREAMBLES_SQL = r"""
+WITH l AS (
+  SELECT file, line_no, regexp_replace(regexp_replace(line, '\r$', ''), '^\x{FEFF}', '') AS line FROM csv_lines),
+c AS (SELECT *, NOT regexp_matches(line, '^\s*$') AND NOT starts_with(line, '#') AS cand FROM l),
+h AS (SELECT file, min(line_no) FILTER (WHERE cand) AS hl FROM c GROUP BY 1)
+SELECT h.file, h.hl AS header_line_no,
+       count(*) FILTER (WHERE h.hl IS NULL OR c.line_no < h.hl) AS preamble_lines,
+       max(CASE WHEN c.line_no = h.hl THEN c.line END) AS header
+FROM h JOIN c USING (file) GROUP BY h.file, h.hl
+"""

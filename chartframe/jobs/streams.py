@@ -42,3 +42,10 @@ def event_ingest_stream(spark: SparkSession, tables: str) -> DataFrame:
     q = jobs.event_ingest_stream(spark, _glob(tables, "event_lines"), schema, f"{work}/checkpoint", work)
     q.awaitTermination()
     return spark.read.parquet(f"{work}/events").select("file", "line_no", "at", "user_id", "page_path", "ms")
+
+
+ORDERS_MONTHLY_LINE_SQL = """
+SELECT strftime(date_trunc('month', order_ts), '%Y-%m-%d') AS t, count(*) AS rows,
+       round(CAST(printf('%.12g', sum(CAST(amount AS DOUBLE))) AS DOUBLE), 6) AS v
+FROM shop_orders WHERE order_ts IS NOT NULL GROUP BY 1
+"""
