@@ -52,17 +52,17 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: Column, partitions:
     )
     targets = blocks.select(
         "_pid", *keys, "_offset", "_first", "_n",
-        F.floor((F.col("_n") + 1) / 2).alias("_k1"), F.ceil((F.col("_n") + 1) / 2).alias("_k2"),
+        F.floor((F.col("_n") + 1) / 2).alias("_lo_rank"), F.ceil((F.col("_n") + 1) / 2).alias("_hi_rank"),
     )
     t = targets.select(*[F.col(c).alias(f"_t{c}") for c in targets.columns])
     cond = [ordered["_pid"] == t["_t_pid"]] + [ordered[k].eqNullSafe(t[f"_t{k}"]) for k in keys]
     ranked = ordered.join(t, cond).withColumn(
         "_rank", F.col("_t_offset") + F.col("_id") - F.col("_t_first") + 1)
-    middle = ranked.filter((F.col("_rank") == F.col("_t_k1")) | (F.col("_rank") == F.col("_t_k2")))
+    middle = ranked.filter((F.col("_rank") == F.col("_t_lo_rank")) | (F.col("_rank") == F.col("_t_hi_rank")))
     return middle.groupBy(*keys).agg(
         F.first("_t_n").alias("n"),
-        (F.sum(F.when(F.col("_rank") == F.col("_t_k1"), F.col("_x"))) / 2
-         + F.sum(F.when(F.col("_rank") == F.col("_t_k2"), F.col("_x"))) / 2).alias("median"),
+        (F.sum(F.when(F.col("_rank") == F.col("_t_lo_rank"), F.col("_x"))) / 2
+         + F.sum(F.when(F.col("_rank") == F.col("_t_hi_rank"), F.col("_x"))) / 2).alias("median"),
     )
 
 

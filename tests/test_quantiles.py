@@ -33,3 +33,11 @@ def test_both_median_methods_agree(spark):
     small = grouped_aggregates(df, [F.col("k")], {"n": F.count(F.lit(1))}, {"m": F.col("x")}, 10**9)
     large = grouped_aggregates(df, [F.col("k")], {"n": F.count(F.lit(1))}, {"m": F.col("x")}, 10)
     assert sorted(map(tuple, small.collect()), key=str) == sorted(map(tuple, large.collect()), key=str)
+
+
+def test_two_keys_and_cube_sized_inputs(spark):
+    df = spark.createDataFrame([(i % 3, None if i % 7 == 0 else i % 2, float(i % 13)) for i in range(300)],
+                               "a int, b int, x double")
+    small = grouped_aggregates(df, [F.col("a"), F.col("b")], {"n": F.count(F.lit(1))}, {"m": F.col("x")}, 10**9)
+    large = grouped_aggregates(df, [F.col("a"), F.col("b")], {"n": F.count(F.lit(1))}, {"m": F.col("x")}, 10)
+    assert sorted(map(tuple, small.collect()), key=str) == sorted(map(tuple, large.collect()), key=str)
