@@ -31,7 +31,7 @@ def month_region_channel_cube(spark: SparkSession, tables: str) -> DataFrame:
     out = grouped_aggregates(
         rows, [F.col("grouping"), F.col("k0"), F.col("k1")],
         {"m0": measure("count"), "m1": measure("sum", "amount")},
-        {"m2": F.col("unit_price")}, EXACT_DISTINCT_ROW_LIMIT, finish=stable_round)
+        {"m2": F.col("unit_price")}, EXACT_DISTINCT_ROW_LIMIT, finish=stable_round, largest_group=df)
     return out.select(F.col("_k0").alias("grouping"), F.col("_k1").alias("k0"), F.col("_k2").alias("k1"),
                       "m0", "m1", "m2")
 

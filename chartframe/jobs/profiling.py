@@ -11,7 +11,7 @@ from chartframe.functions.numeric import finite_or_null, finite_pearson, pearson
 from chartframe.functions.rules import default_aggregate
 from chartframe.operators import profile, text_kinds
 from chartframe.operators.columns import literal_rows, type_family
-from chartframe.session import read_table
+from chartframe.session import read_table, settle
 
 RAW_TABLES = ["shop_orders", "station_weather", "survey_answers", "event_lines", "csv_lines",
               "file_listing", "sheet_cells", "sheet_styles"]
@@ -28,7 +28,7 @@ def table_profile(spark: SparkSession, tables: str, name: str, columns=None, exa
     """Counts, ranges, distinct counts, role, grain, interest and missing code per column."""
     df = read_table(spark, tables, name)
     p = profile.profile_counts(df, name, exact=exact, columns=columns)
-    return profile.missing_code(profile.interest(profile.grain(profile.classify(p))))
+    return settle(profile.missing_code(profile.interest(profile.grain(profile.classify(p)))))
 
 
 def tables_profile(spark: SparkSession, tables: str, names=PROFILED_TABLES) -> DataFrame:

@@ -67,19 +67,22 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: Column, partitions:
 
 
 def grouped_aggregates(df: DataFrame, keys: Sequence[Column], aggs: dict[str, Column],
-                       medians: dict[str, Column], exact_limit: int, finish=None) -> DataFrame:
+                       medians: dict[str, Column], exact_limit: int, finish=None,
+                       largest_group: DataFrame | None = None) -> DataFrame:
     """Aggregates per key plus exact medians, choosing the median method by table size.
 
     Up to ``exact_limit`` rows the medians are ordinary aggregates in the same pass
     (their buffers are bounded by the table size); above it each median comes from
     :func:`exact_median` and is joined back on the keys (null keys included).
     ``finish`` maps a raw median column to the reported one (for rounding).
+    ``largest_group`` is a table at least as large as any group (default ``df``);
+    for an explicitly expanded cube it is the table before expansion.
     """
     finish = finish or (lambda c: c)
     names = [f"_k{i}" for i in range(len(keys))]
     keyed = df.select(*[k.alias(n) for k, n in zip(keys, names)], *[c.alias(f"_m_{m}") for m, c in medians.items()],
                       *df.columns)
-    if df.count() <= exact_limit:
+    if (largest_group if largest_group is not None else df).count() <= exact_limit:
         out = keyed.groupBy(*names).agg(
             *[a.alias(n) for n, a in aggs.items()],
             *[finish(F.median(F.col(f"_m_{m}"))).alias(m) for m in medians])

@@ -59,3 +59,15 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < slots:
         return df.repartition(slots)
     return df
+
+
+def settle(df: DataFrame) -> DataFrame:
+    """Materialize a small, reused result and cut its lineage (reliable checkpoint).
+
+    Profiles and other per-column tables are tiny but carry the whole plan that
+    computed them; every later rule would re-analyze that plan. Checkpointing to
+    the shared folder leaves a leaf that later plans start from, and it survives the
+    loss of an executor.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
