@@ -36,9 +36,12 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: Column, partitions:
     n_parts = partitions or max(spark.sparkContext.defaultParallelism, int(spark.conf.get(
         "spark.sql.shuffle.partitions", "200")))
     vals = df.select(*[F.col(k) for k in keys], value.cast("double").alias("_x")).filter(F.col("_x").isNotNull())
+    # the row id breaks ties, so even one value repeated over a third of the table is
+    # split between range partitions
+    vals = vals.withColumn("_tie", F.monotonically_increasing_id())
     ordered = (
-        vals.repartitionByRange(n_parts, *keys, "_x")
-        .sortWithinPartitions(*keys, "_x")
+        vals.repartitionByRange(n_parts, *keys, "_x", "_tie")
+        .sortWithinPartitions(*keys, "_x", "_tie")
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_id", F.monotonically_increasing_id())
     )
