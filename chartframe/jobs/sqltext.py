@@ -1,4 +1,4 @@
-"""Small SQL text helpers for the reference queries that sit beside the jobs."""
+"""Small SQL text helpers for the expected-result queries that sit beside the jobs."""
 
 
 def rounded(expr: str) -> str:
