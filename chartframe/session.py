@@ -61,13 +61,14 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def settle(df: DataFrame) -> DataFrame:
-    """Materialize a small, reused result and cut its lineage (reliable checkpoint).
+def settle(df: DataFrame, purpose: str = "settled") -> DataFrame:
+    """Write a small, reused result to the shared folder and read it back.
 
     Profiles and other per-column tables are tiny but carry the whole plan that
-    computed them; every later rule would re-analyze that plan. Checkpointing to
-    the shared folder leaves a leaf that later plans start from, and it survives the
-    loss of an executor.
+    computed them; every later rule would re-analyze that plan. The written table
+    is a leaf that later plans start from, it is computed exactly once, and it
+    survives the loss of an executor.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
