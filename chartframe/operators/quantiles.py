@@ -11,7 +11,7 @@ one task's memory. This operator finds the middle values by rank instead:
    partitions; a row's rank is that offset plus its position in the partition;
 4. keep the rows at ranks floor((n + 1) / 2) and ceil((n + 1) / 2) and average them.
 
-The sorted table is checkpointed to the shared folder, so the counts and the
+The sorted table is written to the shared folder once, so the counts and the
 selection read the same rows even when an executor is lost in between.
 """
 
@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartframe.session import ensure_checkpoint_dir
+from chartframe.session import settle
 
 
 def exact_median(df: DataFrame, keys: Sequence[str], value: Column, partitions: int | None = None) -> DataFrame:
@@ -45,8 +45,9 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: Column, partitions:
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_id", F.monotonically_increasing_id())
     )
-    ensure_checkpoint_dir(spark)
-    ordered = ordered.checkpoint(eager=True)
+    # written once to the shared folder: the counts and the selection below read the
+    # same rows, and ranks rest on the stored partition and row ids, not on placement
+    ordered = settle(ordered, "median-ranks")
     blocks = ordered.groupBy("_pid", *keys).agg(F.count(F.lit(1)).alias("_c"), F.min("_id").alias("_first"))
     w = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     blocks = (
