@@ -32,7 +32,10 @@ def table_profile(spark: SparkSession, tables: str, name: str, columns=None, exa
 
 
 def tables_profile(spark: SparkSession, tables: str, names=PROFILED_TABLES) -> DataFrame:
-    return union_all([table_profile(spark, tables, n) for n in names])
+    """Profiles of several tables computed together (see ``profile.profile_tables``)."""
+    frames = {n: read_table(spark, tables, n) for n in names}
+    p = profile.profile_tables(frames)
+    return settle(profile.missing_code(profile.interest(profile.grain(profile.classify(p)))))
 
 
 def column_type_families(spark: SparkSession, tables: str) -> DataFrame:

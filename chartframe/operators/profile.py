@@ -15,7 +15,8 @@ a few aggregate jobs over the table, never by pulling rows to the driver:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -67,17 +68,13 @@ def _cell(field: T.StructField, position: int) -> Column:
     )
 
 
-def column_stats(df: DataFrame, columns: Sequence[str] | None = None, exact_median: bool = True) -> DataFrame:
-    """One row per column: type, counts, numeric range / mean / std / median, time and text range.
-
-    The table is unpivoted to (column, value) and aggregated per column in one job:
-    a handful of aggregates instead of a few hundred side by side, and every column's
-    partial aggregate is combined map-side. ``exact_median=False`` uses a bounded-
-    memory quantile sketch instead of the exact median.
-    """
+def _cells(df: DataFrame, columns: Sequence[str] | None) -> DataFrame:
     fields = [f for f in df.schema.fields if columns is None or f.name in columns]
     positions = {f.name: i + 1 for i, f in enumerate(df.schema.fields)}
-    cells = spread(df).select(F.explode(F.array(*[_cell(f, positions[f.name]) for f in fields])).alias("c")).select("c.*")
+    return spread(df).select(F.explode(F.array(*[_cell(f, positions[f.name]) for f in fields])).alias("c")).select("c.*")
+
+
+def _stats_of(cells: DataFrame, keys: Sequence[str], exact_median: bool) -> DataFrame:
     d = F.col("d")
     no_nan = F.when(~F.isnan(d), d)
     if exact_median:
@@ -85,7 +82,7 @@ def column_stats(df: DataFrame, columns: Sequence[str] | None = None, exact_medi
     else:
         med = F.percentile_approx(d, 0.5, MEDIAN_SKETCH_ACCURACY)
         med_nn = F.percentile_approx(no_nan, 0.5, MEDIAN_SKETCH_ACCURACY)
-    stats = cells.groupBy("column_name", "position", "data_type", "family", "integer").agg(
+    return cells.groupBy(*keys, "column_name", "position", "data_type", "family", "integer").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if("nn").alias("non_null"),
         F.count_if(F.isnan(d)).alias("nan_count"),
@@ -95,6 +92,17 @@ def column_stats(df: DataFrame, columns: Sequence[str] | None = None, exact_medi
         F.min("t").alias("min_time"), F.max("t").alias("max_time"),
         F.min("s").alias("min_text"), F.max("s").alias("max_text"),
     )
+
+
+def column_stats(df: DataFrame, columns: Sequence[str] | None = None, exact_median: bool = True) -> DataFrame:
+    """One row per column: type, counts, numeric range / mean / std / median, time and text range.
+
+    The table is unpivoted to (column, value) and aggregated per column in one job:
+    a handful of aggregates instead of a few hundred side by side, and every column's
+    partial aggregate is combined map-side. ``exact_median=False`` uses a bounded-
+    memory quantile sketch instead of the exact median.
+    """
+    stats = _stats_of(_cells(df, columns), [], exact_median)
     return stats.select(*[c.split(" ")[0] for c in STATS_SCHEMA.split(", ")])
 
 
@@ -111,6 +119,14 @@ def _text_value(field: T.StructField) -> Column:
     return c.cast("string")
 
 
+def _value_pairs(df: DataFrame, columns: Sequence[str] | None) -> DataFrame:
+    fields = [f for f in df.schema.fields if columns is None or f.name in columns]
+    pairs = F.array(*[
+        F.struct(F.lit(f.name).alias("column_name"), _text_value(f).alias("v")) for f in fields
+    ])
+    return spread(df).select(F.explode(pairs).alias("p")).select("p.*")
+
+
 def distinct_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Exact distinct non-null values per column, all columns in one job.
 
@@ -118,17 +134,33 @@ def distinct_counts(df: DataFrame, columns: Sequence[str] | None = None) -> Data
     repeats map-side before the shuffle, so hot values are combined early.
     Columns without a non-null value give 0.
     """
-    fields = [f for f in df.schema.fields if columns is None or f.name in columns]
-    pairs = F.array(*[
-        F.struct(F.lit(f.name).alias("column_name"), _text_value(f).alias("v")) for f in fields
-    ])
     return (
-        spread(df).select(F.explode(pairs).alias("p")).select("p.*")
-        .distinct()
+        _value_pairs(df, columns).distinct()
         .groupBy("column_name").agg(F.count("v").alias("distinct_count"))
     )
 
 
+def profile_many(frames: Mapping[str, DataFrame]) -> DataFrame:
+    """Exact profile counts of several tables at once: one stats job and one distinct job.
+
+    Each table is unpivoted on its own (its columns and types), the unpivoted rows
+    of all tables are stacked, and the aggregates are keyed by (table, column). Many
+    small datasets then cost two jobs instead of two per dataset.
+    """
+    stat_cells = [_cells(df, None).withColumn("table_name", F.lit(name)) for name, df in frames.items()]
+    pair_cells = [_value_pairs(df, None).withColumn("table_name", F.lit(name)) for name, df in frames.items()]
+    stats = _stats_of(reduce(lambda a, b: a.unionByName(b), stat_cells), ["table_name"], True)
+    dist = (
+        reduce(lambda a, b: a.unionByName(b), pair_cells).distinct()
+        .groupBy("table_name", "column_name").agg(F.count("v").alias("distinct_count"))
+    )
+    return (
+        stats.join(dist, ["table_name", "column_name"])
+        .withColumn("about", F.lit(False))
+        .withColumn("null_pct", null_pct(F.col("rows"), F.col("non_null")))
+    )
+
+
 def approx_distinct_counts(df: DataFrame, columns: Sequence[str] | None = None,
                            rsd: float = DISTINCT_SKETCH_RSD) -> DataFrame:
     """HyperLogLog estimates per column, never above the non-null count; one job.
@@ -167,6 +199,23 @@ def profile_counts(df: DataFrame, table_name: str, exact: bool | None = None,
     )
 
 
+def profile_tables(frames: Mapping[str, DataFrame]) -> DataFrame:
+    """Profile counts of several tables: exact ones together, large ones with sketches.
+
+    One small job counts the rows of every table; tables within the exact-count
+    limit share :func:`profile_many`, larger ones get estimated distinct counts and
+    medians (flagged ``about``).
+    """
+    sizes = {r["t"]: r["n"] for r in reduce(lambda a, b: a.unionByName(b), [
+        df.groupBy().count().select(F.lit(name).alias("t"), F.col("count").alias("n"))
+        for name, df in frames.items()
+    ]).collect()}
+    small = {n: df for n, df in frames.items() if sizes.get(n, 0) <= EXACT_DISTINCT_ROW_LIMIT}
+    parts = [profile_many(small)] if small else []
+    parts += [profile_counts(df, n, exact=False) for n, df in frames.items() if n not in small]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
 def null_pct(rows: Column, non_null: Column) -> Column:
     """Missing share in percent, rounded to 2 decimals (NaN is a value, not missing)."""
     return F.round(F.try_divide((rows - non_null) * F.lit(100.0), rows), 2)

@@ -116,3 +116,17 @@ def test_recommender_picks(spark, medium):
     draft = recommend.recommend_views(p).collect()
     assert 1 <= len(draft) <= 10 and {r["kind"] for r in draft} <= {"line", "bar", "heatmap", "corr", "hist"}
     assert F is not None
+
+
+def test_many_tables_profile_equals_one_by_one(spark, small):
+    names = ["shop_orders", "station_weather", "survey_answers"]
+    frames = {n: spark.read.parquet(f"{small}/{n}.parquet") for n in names}
+    together = {(r["table_name"], r["column_name"]): r.asDict() for r in profile.profile_many(frames).collect()}
+    for n, df in frames.items():
+        for r in profile.profile_counts(df, n, exact=True).collect():
+            got = together[(n, r["column_name"])]
+            for k, v in r.asDict().items():
+                if isinstance(v, float):
+                    assert v != v and got[k] != got[k] or abs(got[k] - v) <= 1e-9 * max(1.0, abs(v)), (n, k)
+                else:
+                    assert got[k] == v, (n, r["column_name"], k)
