@@ -52,7 +52,17 @@ def view_rows(df: DataFrame, spec: Mapping) -> DataFrame:
 
 
 def view_facts(rows: DataFrame, spec: Mapping, kept: DataFrame) -> DataFrame:
-    """One-row insight facts of a view's rows."""
+    """One-row insight facts of a view's rows; split views also say how many groups exist."""
+    facts = _facts(rows, spec, kept)
+    if spec.get("split") and spec["kind"] in ("line", "bar"):
+        split = resolve_column(kept, spec["split"])
+        total = kept.agg(F.count_distinct(dim_key(F.col(f"`{split}`")))).scalar()
+        shown = rows.agg(F.count_distinct("g")).scalar()
+        facts = facts.select("*", shown.alias("groups_shown"), total.alias("groups_total"))
+    return facts
+
+
+def _facts(rows: DataFrame, spec: Mapping, kept: DataFrame) -> DataFrame:
     kind = spec["kind"]
     if kind == "line":
         if spec.get("split"):
