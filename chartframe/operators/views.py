@@ -266,7 +266,7 @@ def bar_stack(rows: DataFrame) -> DataFrame:
         .withColumn("y1", F.when(F.col("v").isNull() | (F.col("v") == 0), F.col("_pos"))
                     .otherwise(F.col("y0") + F.col("v")))
     )
-    return laid.join(F.broadcast(ranks), on="k").select(
+    return laid.join(ranks, on="k").select(
         "k", "g", "v", "total", F.col("rank").cast("int").alias("rank"),
         stable_round(F.col("y0")).alias("y0"), stable_round(F.col("y1")).alias("y1"),
     )
