@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartframe.functions.keys import dim_key
-from chartframe.functions.numeric import stable_round
 from chartframe.jobs.order_views import WEATHER_READINGS, orders, weather
 from chartframe.jobs.sqltext import key, month, quarter, rounded
 from chartframe.operators import insight, views

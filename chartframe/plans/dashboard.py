@@ -13,7 +13,6 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from chartframe.functions.keys import dim_key, time_bucket
 from chartframe.operators import filters
