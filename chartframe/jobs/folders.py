@@ -134,3 +134,21 @@ SELECT h.file, h.hl AS header_line_no,
        max(CASE WHEN c.line_no = h.hl THEN c.line END) AS header
 FROM h JOIN c USING (file) GROUP BY h.file, h.hl
 """
+
+UNREADABLE_TYPES_SQL = _PATH_FACTS + """
+SELECT coalesce(ext, '(no extension)') AS extension, count(*) AS files,
+       list_slice(list_sort(list(path)), 1, 3) AS examples
+FROM k WHERE NOT is_link AND kind IS NULL GROUP BY 1
+"""
+
+CSV_SUMMARY_ROWS_SQL = r"""
+WITH l AS (SELECT file, line_no, regexp_replace(line, '\r$', '') AS line FROM csv_lines),
+n AS (SELECT * FROM l WHERE NOT regexp_matches(line, '^\s*$')),
+last AS (SELECT file, count(*) AS c, arg_max(line_no, line_no) AS line_no, arg_max(line, line_no) AS line
+         FROM n GROUP BY 1),
+w AS (SELECT file, line_no, c,
+             regexp_replace(regexp_extract(line, '^([^,;\t|]*)', 1), '^["''\s]+|["''\s]+$', '', 'g') AS word
+      FROM last)
+SELECT file, line_no, word FROM w
+WHERE c >= 2 AND regexp_matches(word, '(?i)^((grand[ _-]?)?(sub[ _-]?)?totals?|sum)$')
+"""

@@ -260,3 +260,28 @@ def large_table_profile(spark: SparkSession, tables: str) -> DataFrame:
         F.when(F.col("family") == "numeric", F.col("median")).alias("median"),
         "about",
     )
+
+
+NAME_DEFAULT_AGGREGATES_SQL = r"""
+SELECT table_name, column_name,
+  CASE WHEN regexp_matches(column_name, '(?i)(avg|average|mean|rate|ratio|pct|percent|price|score|rating|age|temp|duration|latency|weight|height|margin|discount|length|stay|elapsed|wait|delay|speed|humidity|pressure|voltage)') THEN 'avg'
+       WHEN regexp_matches(column_name, '(?i)(amount|total|revenue|sales|income|expense|cost|spend|profit|loss|qty|quantity|units|volume|count|number_of|^num_|^n_|clicks|views|visits|orders|sessions|impressions|downloads|bytes|hours|minutes|planned|actual|budget|forecast)')
+         OR regexp_matches(column_name, '(?i)(^|[_\s.-])(rain(fall)?|precip\w*|snow(fall)?|passengers|tickets|cases|deaths|errors|requests|transactions|items|calls|messages|kwh|mwh|energy|consumption|usage|emissions)([_\s.-]|$)') THEN 'sum'
+       ELSE 'avg' END AS agg
+FROM information_schema.columns
+WHERE table_name IN ('shop_orders', 'station_weather', 'survey_answers')
+  AND data_type IN ('TINYINT', 'SMALLINT', 'INTEGER', 'BIGINT', 'FLOAT', 'DOUBLE', 'REAL')
+"""
+
+SURVEY_TYPED_DATES_SQL = r"""
+WITH s AS (SELECT answer_id, answered_on AS answered_on_text, trim(answered_on, ' ') AS t FROM survey_answers),
+p AS (SELECT *, regexp_matches(t, '^\d{4}-\d{1,2}-\d{1,2}(?:[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?)?(?:Z|[+-]\d{2}:\d{2})?$') AS ok,
+             regexp_extract(t, '^(\d{4})-(\d{1,2})-(\d{1,2})(?:[T ](\d{2}):(\d{2})(?::(\d{2}(?:\.\d+)?))?)?',
+                            ['y', 'mo', 'd', 'h', 'mi', 'sec']) AS x FROM s)
+SELECT answer_id, answered_on_text,
+       CASE WHEN ok THEN try(make_timestamp(CAST(x.y AS BIGINT), CAST(x.mo AS BIGINT), CAST(x.d AS BIGINT),
+                                            CAST(coalesce(nullif(x.h, ''), '0') AS BIGINT),
+                                            CAST(coalesce(nullif(x.mi, ''), '0') AS BIGINT),
+                                            CAST(coalesce(nullif(x.sec, ''), '0') AS DOUBLE))) END AS answered_on
+FROM p
+"""
