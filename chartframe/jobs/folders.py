@@ -152,3 +152,13 @@ w AS (SELECT file, line_no, c,
 SELECT file, line_no, word FROM w
 WHERE c >= 2 AND regexp_matches(word, '(?i)^((grand[ _-]?)?(sub[ _-]?)?totals?|sum)$')
 """
+
+DATASETS_BY_COLUMNS_SQL = """
+WITH f AS (
+  SELECT length, list_sort(list_distinct(list_transform(columns, lambda c: lower(c)))) AS names
+  FROM file_listing WHERE columns IS NOT NULL),
+d AS (SELECT names, count(*) AS files, sum(length) AS bytes FROM f GROUP BY names)
+SELECT 'ds' || CAST(row_number() OVER (ORDER BY bytes DESC, array_to_string(names, ',')) AS VARCHAR) AS dataset_id,
+       names AS columns, files, CAST(bytes AS BIGINT) AS bytes
+FROM d
+"""
