@@ -162,3 +162,20 @@ SELECT 'ds' || CAST(row_number() OVER (ORDER BY bytes DESC, array_to_string(name
        names AS columns, files, CAST(bytes AS BIGINT) AS bytes
 FROM d
 """
+
+TEXT_FILE_ENCODINGS_SQL = r"""
+WITH f AS (SELECT path, hex(head) AS h FROM file_listing WHERE regexp_matches(lower(path), '\.(csv|tsv|tab)$')),
+g AS (SELECT path, h, CAST(floor(least(length(h) / 2, 4096) / 2) AS BIGINT) AS p FROM f),
+z AS (SELECT path, h, p,
+             len(list_filter(range(p), lambda i: substring(h, i * 4 + 1, 2) = '00')) AS even,
+             len(list_filter(range(p), lambda i: substring(h, i * 4 + 3, 2) = '00')) AS odd FROM g)
+SELECT path AS rel,
+       CASE WHEN starts_with(h, 'FFFE0000') OR starts_with(h, '0000FEFF') THEN 'utf-8'
+            WHEN starts_with(h, 'FFFE') THEN 'utf-16le'
+            WHEN starts_with(h, 'FEFF') THEN 'utf-16be'
+            WHEN p >= 4 AND odd >= p * 0.3 AND even <= p * 0.05 THEN 'utf-16le'
+            WHEN p >= 4 AND even >= p * 0.3 AND odd <= p * 0.05 THEN 'utf-16be'
+            ELSE 'utf-8' END AS encoding,
+       starts_with(h, 'EFBBBF') OR starts_with(h, 'FFFE') OR starts_with(h, 'FEFF') AS has_bom
+FROM z
+"""
