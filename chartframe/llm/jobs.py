@@ -11,7 +11,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartframe.llm import packing, quality, simhash, substrings, toxicity, url_filter, vector_search
+from chartframe.llm import (
+    language_model,
+    packing,
+    pieces,
+    quality,
+    simhash,
+    substrings,
+    token_counts,
+    toxicity,
+    url_filter,
+    vector_search,
+)
 from chartframe.llm.common import SPACE, id_remainder
 from chartframe.session import read_table
 
@@ -65,3 +76,25 @@ def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     docs = read_table(spark, tables, "documents").select("doc_id", "text")
     words = F.trim(F.regexp_replace("kept_text", f"[{SPACE}]+", " "))
     return substrings.remove_repeats(docs).select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def text_likelihoods(spark: SparkSession, tables: str) -> DataFrame:
+    """How likely each document is under a language model of nine tenths of them."""
+    docs = read_table(spark, tables, "documents")
+    held_out = id_remainder(F.col("doc_id"), 10) == 0
+    return language_model.score_texts(docs, ~held_out).withColumn("held_out", held_out).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
+def document_token_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """How many tokens each document has."""
+    return token_counts.count_tokens(read_table(spark, tables, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def encoded_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's piece ids, and whether they decode to its text."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    file = tokenizer_file("piece_bpe_32k.model")
+    decoded = pieces.decode(pieces.encode(docs, file), file)
+    return decoded.select("doc_id", "ids", (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"))
