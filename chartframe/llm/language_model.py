@@ -87,10 +87,10 @@ def start_parameters(noise: np.ndarray) -> np.ndarray:
 
 def _gather(rows: np.ndarray, at: np.ndarray, n: int) -> np.ndarray:
     """Sum of the rows that go to each of ``n`` places."""
-    order = np.argsort(at, kind="stable")
+    order = np.argsort(at.astype(np.uint16), kind="stable")  # 16-bit keys sort in linear time
     sorted_at = at[order]
     starts = np.flatnonzero(np.r_[True, sorted_at[1:] != sorted_at[:-1]])
-    out = np.zeros((n, rows.shape[1]))
+    out = np.zeros((n, rows.shape[1]), rows.dtype)
     out[sorted_at[starts]] = np.add.reduceat(rows[order], starts, axis=0)
     return out
 
@@ -99,18 +99,20 @@ def train_step(table: np.ndarray, squares: np.ndarray, noise: np.ndarray, target
     """One step of noise-contrastive estimation with per-parameter rates; changes ``table``."""
     seen, said, base, weigh = table[:CLASSES, :DIM], table[:CLASSES, DIM:-1], table[:CLASSES, -1], table[CLASSES, :-1].reshape(PLACES, DIM)
     drawn = rng.choice(CLASSES, NOISE, p=noise)
-    guess = (seen[context] * weigh).sum(1)
+    first, second = seen[context[:, 0]], seen[context[:, 1]]
+    guess = first * weigh[0] + second * weigh[1]
     sigmoid = lambda x: 1 / (1 + np.exp(-np.clip(x, -30, 30)))
-    offset = np.log(NOISE * noise)
-    true = 1 - sigmoid(np.einsum("ij,ij->i", guess, said[target]) + base[target] - offset[target])
-    false = -sigmoid(guess @ said[drawn].T + base[drawn] - offset[drawn])
-    back = true[:, None] * said[target] + false @ said[drawn]
+    base = base - np.log(NOISE * noise).astype(base.dtype)
+    wanted, other = said[target], said[drawn]
+    true = 1 - sigmoid((guess * wanted).sum(1) + base[target])
+    false = -sigmoid(guess @ other.T + base[drawn])
+    back = true[:, None] * wanted + false @ other
     up = np.zeros_like(table)
     up[:CLASSES, DIM:] = _gather(np.c_[true[:, None] * guess, true], target, CLASSES)
     up[:CLASSES, DIM:] += _gather(np.c_[false.T @ guess, false.sum(0)], drawn, CLASSES)
-    for place in range(PLACES):
+    for place, before in enumerate((first, second)):
         up[:CLASSES, :DIM] += _gather(back * weigh[place], context[:, place], CLASSES)
-        up[CLASSES, place * DIM : (place + 1) * DIM] = (back * seen[context[:, place]]).sum(0)
+        up[CLASSES, place * DIM : (place + 1) * DIM] = (back * before).sum(0)
     up /= len(target)
     squares += up**2
     table += RATE * up / np.sqrt(squares + 1e-10)
@@ -126,7 +128,8 @@ def train(texts: DataFrame, vocabulary, noise: np.ndarray) -> np.ndarray:
     for number in range(ROUNDS):
 
         def run(batches: Iterator[pa.RecordBatch], table: np.ndarray = table, number: int = number) -> Iterator[pa.RecordBatch]:
-            mine, squares, rng, seen = table.copy(), np.zeros_like(table), np.random.default_rng(number), 0
+            mine = table.astype(np.float32)
+            squares, rng, seen = np.zeros_like(mine), np.random.default_rng(number), 0
             for batch in batches:
                 target, context = _contexts([vocabulary.value.codes(t.as_py())[0] for t in batch["text"]])
                 order = rng.permutation(len(target))
@@ -135,7 +138,7 @@ def train(texts: DataFrame, vocabulary, noise: np.ndarray) -> np.ndarray:
                     train_step(mine, squares, noise, target[part], context[part], rng)
                 seen += len(target)
             if seen:
-                columns = [pa.array(np.arange(len(mine))), pa.array(np.full(len(mine), float(seen))), *map(pa.array, (mine * seen).T)]
+                columns = [pa.array(np.arange(len(mine))), pa.array(np.full(len(mine), float(seen))), *map(pa.array, (mine.astype(float) * seen).T)]
                 yield pa.record_batch(columns, ["row", "seen", *names])
 
         names = [f"p{i}" for i in range(table.shape[1])]
