@@ -13,7 +13,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has columns ``a`` and ``b``; direction, repeated links and loops do not
     matter, and links with a null end are ignored. Returns ``node, component``, one row
-    for each node of a link between two different nodes.
+    for each linked node except the smallest of each component.
 
     Links are rewritten until every node points straight at its component's smallest
     node, alternating two steps: all larger neighbours of a node move to its smallest

@@ -59,7 +59,7 @@ def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
     """All documents packed into sequences of 1,024 tokens."""
-    return packing.pack_documents(read_table(spark, tables, "documents"), tokenizer_file("byte_bpe_50k.json"))
+    return packing.pack_documents(read_table(spark, tables, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
 
 
 def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:

@@ -10,7 +10,7 @@ within each length then tell every piece its place in the chosen patterns.
 
 from __future__ import annotations
 
-import os
+import base64
 import re
 import zlib
 from collections import Counter
@@ -19,10 +19,10 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from chartframe.session import settle
 
@@ -47,26 +47,33 @@ class CachedTokenizer:
     PARTS = re.compile(r"[ \t-\r]*[^ \t-\r]+|[ \t-\r]+")
     WIDE_SPACE = re.compile(r"[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 
-    def __init__(self, model: str) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_str(model)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+    #: How the vocabulary's makers cut texts before merging bytes.
+    PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+    def __init__(self, ranks: str) -> None:
+        pairs = (line.split() for line in ranks.splitlines() if line)
+        known = {base64.b64decode(token): int(rank) for token, rank in pairs}
+        # names of special tokens in a text are ordinary text
+        self.tokenizer = tiktoken.Encoding("packing", pat_str=self.PATTERN, mergeable_ranks=known, special_tokens={})
         self.known: dict[str, bytes] = {}
 
-    def ids(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+    def ids(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode_ordinary(text), "<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
         if self.WIDE_SPACE.search(text):
-            return self.ids([text])[0]
+            return self.ids(text)
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        parts, known = self.PARTS.findall(text), self.known
-        new = [p for p in set(parts) if p not in known]
-        found = dict(zip(new, self.ids(new), strict=True)) if new else {}
-        known.update((p, ids) for p, ids in found.items() if len(p) <= 64)
-        return b"".join([known[p] if p in known else found[p] for p in parts])
+        found, known = [], self.known
+        for part in self.PARTS.findall(text):
+            ids = known.get(part)
+            if ids is None:
+                ids = self.ids(part)
+                if len(part) <= 64:
+                    known[part] = ids
+            found.append(ids)
+        return b"".join(found)
 
 
 _OPEN: dict[str, CachedTokenizer] = {}
@@ -88,7 +95,7 @@ def pieces(docs: DataFrame, tokenizer: str, room: int, end_id: int) -> DataFrame
     length, the task that made a piece (``chunk``) and its place among those of its length
     there (``place``).
     """
-    with open(tokenizer, encoding="utf-8") as file:
+    with open(tokenizer, encoding="ascii") as file:
         model = file.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,6 +202,8 @@ def pack_counts(spark: SparkSession, counts: np.ndarray, room: int) -> Patterns:
     Islands run as tasks. After each epoch their best solutions, at most a few thousand
     patterns each, go to all islands.
     """
+    if not counts.any():
+        return {}
     elites: list[Patterns] = []
     least = -(-int(counts @ np.arange(len(counts))) // room)
     for epoch in range(EPOCHS):
@@ -211,9 +220,9 @@ def pack_counts(spark: SparkSession, counts: np.ndarray, room: int) -> Patterns:
         for row in rows:
             found.setdefault(row["island"], {})[tuple(row["pattern"])] = row["times"]
         elites += [found[i] for i in sorted(found)]
-        if not elites or min(fitness(p, room)[0] for p in elites) <= least:
+        if min(fitness(p, room)[0] for p in elites) <= least:
             break
-    return min(elites, key=lambda p: fitness(p, room)) if elites else {}
+    return min(elites, key=lambda p: fitness(p, room))
 
 
 def _slots(patterns: Patterns, room: int) -> dict[str, np.ndarray]:
@@ -233,7 +242,7 @@ def _slots(patterns: Patterns, room: int) -> dict[str, np.ndarray]:
 def pack_documents(docs: DataFrame, tokenizer: str, room: int = 1024, end_id: int = 2) -> DataFrame:
     """Pack all documents into sequences of at most ``room`` tokens.
 
-    ``tokenizer`` is the path of a tokenizer file; ``end_id`` follows each document's ids.
+    ``tokenizer`` is the path of a byte-level vocabulary as a ``.tiktoken`` rank file; ``end_id`` follows each document's ids.
     Returns ``doc_id, piece`` (from 0), ``start`` (the document's ids before the piece),
     ``length, ids_crc32`` (of the ids as little-endian 32-bit numbers), ``sequence_id`` and
     ``offset`` (place in the sequence, gapless from 0). Each input row is packed, repeated

@@ -42,7 +42,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) ->
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Pack the tokenized documents into sequences of 1,024 tokens."""
-    return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"))
+    return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.tiktoken"))
 
 
 STAGES = [
