@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 ISO_DATE_TIME = (
     r"^(\d{4})-(\d{1,2})-(\d{1,2})"
     r"(?:[T ](\d{2}):(\d{2})(?::(\d{2})(\.\d+)?)?)?"
-    r"(?:Z|[+-]\d{2}:\d{2})?$"
+    r"(?:Z|[+-]\d{2}:?\d{2})?$"
 )
 
 

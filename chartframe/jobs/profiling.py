@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartframe.functions.numeric import finite_or_null, finite_pearson, pearson
-from chartframe.functions.rules import default_aggregate
+from chartframe.functions.rules import EXACT_DISTINCT_ROW_LIMIT, default_aggregate
 from chartframe.operators import profile, text_kinds
 from chartframe.operators.columns import literal_rows, type_family
 from chartframe.session import read_table, settle
@@ -24,7 +24,7 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def table_profile(spark: SparkSession, tables: str, name: str, columns=None, exact=None) -> DataFrame:
+def table_profile(spark: SparkSession, tables: str, name: str, columns=None, exact=True) -> DataFrame:
     """Counts, ranges, distinct counts, role, grain, interest and missing code per column."""
     df = read_table(spark, tables, name)
     p = profile.profile_counts(df, name, exact=exact, columns=columns)
@@ -215,8 +215,7 @@ def table_date_ranges(spark: SparkSession, tables: str) -> DataFrame:
 
     w = Window.partitionBy("table_name").orderBy(F.desc("distinct_count"), F.asc("column_name"))
     return (
-        p.filter(F.col("non_null") > 0)
-        .withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1)
+        p.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1)
         .select("table_name", "column_name", "min_time", "max_time")
     )
 
@@ -236,8 +235,8 @@ def order_column_overview(spark: SparkSession, tables: str) -> DataFrame:
 
 def order_structure_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Profile of the order columns that reveals no data value: type, missing share, distinct count, role."""
-    p = table_profile(spark, tables, "shop_orders")
-    return structure_only(p)
+    p = profile.classify(profile.profile_counts(read_table(spark, tables, "shop_orders"), "shop_orders"))
+    return settle(structure_only(p), "structure")  # only the masked profile is ever written
 
 
 def structure_only(p: DataFrame) -> DataFrame:
@@ -253,7 +252,7 @@ def structure_only(p: DataFrame) -> DataFrame:
 def large_table_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Order profile that switches to sketches above 2,000,000 rows, flagged as approximate."""
     df = read_table(spark, tables, "shop_orders")
-    p = profile.profile_counts(df, "shop_orders")
+    p = profile.profile_counts(df, "shop_orders", exact=df.count() <= EXACT_DISTINCT_ROW_LIMIT)
     return p.select(
         "column_name", "non_null",
         F.least(F.col("distinct_count"), F.col("non_null")).alias("distinct"),

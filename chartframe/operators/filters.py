@@ -24,7 +24,6 @@ OPERATORS = (
 )
 LAST_UNITS = ("hour", "day", "week", "month", "quarter", "year")
 MAX_LIST_VALUES = 100
-MAX_TEXT = 200
 _ISO_DATE = re.compile(r"^\d{4}-(0[1-9]|1[0-2])-(0[1-9]|[12]\d|3[01])([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?)?$")
 
 
@@ -53,10 +52,7 @@ def _typed(kind: str, value, integral: bool = False) -> Column:
         if integral and number.is_integer() and abs(number) < 2**62:
             return F.lit(int(number))
         return F.lit(number)
-    return F.lit(str(value)[:MAX_TEXT])
-
-
-_CAST = {"time": "timestamp_ntz", "number": "double", "text": "string"}
+    return F.lit(str(value))
 
 
 def condition(df: DataFrame, spec: Mapping, base: DataFrame | None = None) -> Column:

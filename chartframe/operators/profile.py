@@ -25,7 +25,6 @@ from pyspark.sql import types as T
 from chartframe.functions.numeric import finite_or_null, zero_normalized
 from chartframe.functions.rules import (
     ADDITIVE_NAME,
-    EXACT_DISTINCT_ROW_LIMIT,
     ID_NAME,
     MISSING_CODES,
     TOP_VALUES,
@@ -140,7 +139,7 @@ def distinct_counts(df: DataFrame, columns: Sequence[str] | None = None) -> Data
     )
 
 
-def profile_many(frames: Mapping[str, DataFrame]) -> DataFrame:
+def profile_tables(frames: Mapping[str, DataFrame]) -> DataFrame:
     """Exact profile counts of several tables at once: one stats job and one distinct job.
 
     Each table is unpivoted on its own (its columns and types), the unpivoted rows
@@ -178,14 +177,12 @@ def approx_distinct_counts(df: DataFrame, columns: Sequence[str] | None = None,
     )
 
 
-def profile_counts(df: DataFrame, table_name: str, exact: bool | None = None,
+def profile_counts(df: DataFrame, table_name: str, exact: bool = True,
                    columns: Sequence[str] | None = None) -> DataFrame:
     """Column stats joined with distinct counts, plus ``about`` (estimated counts).
 
-    ``exact=None`` decides by the row count: exact up to 2,000,000 rows.
+    ``exact=False`` estimates distinct counts and medians from sketches.
     """
-    if exact is None:
-        exact = df.count() <= EXACT_DISTINCT_ROW_LIMIT
     stats = column_stats(df, columns, exact_median=exact)
     if exact:
         dist = distinct_counts(df, columns)
@@ -199,23 +196,6 @@ def profile_counts(df: DataFrame, table_name: str, exact: bool | None = None,
     )
 
 
-def profile_tables(frames: Mapping[str, DataFrame]) -> DataFrame:
-    """Profile counts of several tables: exact ones together, large ones with sketches.
-
-    One small job counts the rows of every table; tables within the exact-count
-    limit share :func:`profile_many`, larger ones get estimated distinct counts and
-    medians (flagged ``about``).
-    """
-    sizes = {r["t"]: r["n"] for r in reduce(lambda a, b: a.unionByName(b), [
-        df.groupBy().count().select(F.lit(name).alias("t"), F.col("count").alias("n"))
-        for name, df in frames.items()
-    ]).collect()}
-    small = {n: df for n, df in frames.items() if sizes.get(n, 0) <= EXACT_DISTINCT_ROW_LIMIT}
-    parts = [profile_many(small)] if small else []
-    parts += [profile_counts(df, n, exact=False) for n, df in frames.items() if n not in small]
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-
-
 def null_pct(rows: Column, non_null: Column) -> Column:
     """Missing share in percent, rounded to 2 decimals (NaN is a value, not missing)."""
     return F.round(F.try_divide((rows - non_null) * F.lit(100.0), rows), 2)
@@ -251,7 +231,7 @@ def classify(p: DataFrame) -> DataFrame:
         .when(integer & (u <= 10) & (rows >= 30) & ~name.rlike(ADDITIVE_NAME), "dimension")
         .otherwise("measure")
     )
-    ordered = (fam == "temporal") | (integer & (role == "dimension"))
+    ordered = (role == "temporal") | (integer & (role == "dimension"))
     return p.withColumn("role", role).withColumn("ordered", F.coalesce(ordered & F.lit(True), F.lit(False)))
 
 

@@ -21,13 +21,11 @@ from chartframe.operators.measures import measure
 from chartframe.plans.views import run_views, write_manifest
 from chartframe.sinks.files import refuse_existing
 
-MAX_KPIS = 4
-
 
 def kpi_row(kept: DataFrame, kpis) -> DataFrame:
     """Key numbers over the page-filtered rows, with the kept row count."""
     aggs = [measure("count").alias("rows")]
-    for i, k in enumerate(list(kpis)[:MAX_KPIS]):
+    for i, k in enumerate(kpis):
         aggs.append(measure(k.get("agg", "sum"), k.get("column")).alias(f"kpi{i}"))
     return kept.agg(*aggs)
 

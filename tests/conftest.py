@@ -22,13 +22,12 @@ def spark():
         SparkSession.builder.master("local[4]")
         .appName("chartframe-tests")
         .config("spark.sql.shuffle.partitions", "4")
+        .config("spark.checkpoint.dir", work)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", work)
     yield session
     session.stop()
 

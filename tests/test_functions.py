@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import functions as F
 
@@ -13,18 +14,16 @@ from chartframe.functions.numeric import finite_pearson, is_finite, pearson, sta
 
 
 def test_stable_round_does_not_depend_on_row_order(spark):
-    # 32 made-up prices in cents whose mean is 45.1709375
-    cents = [(i * 97) % 5000 for i in range(1, 32)]
-    cents.append(144547 - sum(cents))
-    values = [c / 100 for c in cents]
-    assert round(sum(values) / len(values), 7) == 45.1709375
-    results = set()
+    # 64 invented readings of tenths; their mean has seven decimals and ends in a five
+    tenths = [(i * i) % 700 for i in range(63)]
+    tenths.append(-sum(tenths) % 64 + 64 * 3 + 9)
+    values = [t / 10 for t in tenths]
+    exact = Decimal(sum(tenths)) / 640
+    expected = float(exact.quantize(Decimal("0.000001"), ROUND_HALF_UP))
     for seed in (1, 2, 3):
-        shuffled = values[:]
-        random.Random(seed).shuffle(shuffled)
-        df = spark.createDataFrame([(v,) for v in shuffled], "v double").repartition(3)
-        results.add(df.agg(stable_round(F.avg("v")).alias("r")).first()["r"])
-    assert results == {45.170938}
+        random.Random(seed).shuffle(values)
+        df = spark.createDataFrame([(v,) for v in values], "v double").repartition(3)
+        assert df.agg(stable_round(F.avg("v")).alias("r")).first()["r"] == expected
 
 
 def test_stable_round_edges(spark):

@@ -121,7 +121,7 @@ def test_recommender_picks(spark, medium):
 def test_many_tables_profile_equals_one_by_one(spark, small):
     names = ["shop_orders", "station_weather", "survey_answers"]
     frames = {n: spark.read.parquet(f"{small}/{n}.parquet") for n in names}
-    together = {(r["table_name"], r["column_name"]): r.asDict() for r in profile.profile_many(frames).collect()}
+    together = {(r["table_name"], r["column_name"]): r.asDict() for r in profile.profile_tables(frames).collect()}
     for n, df in frames.items():
         for r in profile.profile_counts(df, n, exact=True).collect():
             got = together[(n, r["column_name"])]
