@@ -36,6 +36,11 @@ def folder_fingerprint(spark, tables):
     return inventory.fingerprint(inventory.inventory(listing(spark, tables)))
 
 
+def readable_totals(spark, tables):
+    """How many data files an inspect run reads, in how many folders, and how many bytes."""
+    return inventory.totals(inventory.inventory(listing(spark, tables)))
+
+
 def datasets_by_columns(spark, tables):
     """Data files grouped into datasets by their set of column names."""
     return inventory.group_datasets(listing(spark, tables))

@@ -212,3 +212,8 @@ MONTHLY_LINE_TRUNCATION_SQL = f"""
 SELECT CAST(least(count(*), 20000) AS BIGINT) AS points, count(*) > 20000 AS truncated FROM (
   SELECT DISTINCT {month('order_ts')} AS t FROM shop_orders WHERE order_ts IS NOT NULL LIMIT 20001)
 """
+
+
+def hourly_machine_output(spark: SparkSession, tables: str) -> DataFrame:
+    """Machine output in kilograms for each hour that has a reading."""
+    return views.view_line(read_table(spark, tables, "machine_log"), "at", ("sum", "output_kg"), "hour")
