@@ -11,7 +11,6 @@ within each length then tell every piece its place in the chosen patterns.
 from __future__ import annotations
 
 import base64
-import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -27,8 +26,6 @@ from pyspark.sql import functions as F
 from chartframe.session import settle
 
 ISLANDS, EPOCHS, GENERATIONS, POPULATION = 6, 3, 12, 8
-#: Text parts whose ids a worker remembers.
-REMEMBERED = 500_000
 
 Patterns = dict[tuple[int, ...], int]
 
@@ -36,55 +33,15 @@ NAMES = ["doc_id", "piece", "start", "length", "ids_crc32", "chunk", "place"]
 TYPES = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64()]
 
 
-class CachedTokenizer:
-    """Token ids of texts as little-endian bytes, remembering frequent parts.
-
-    The tokenizer's pattern never joins a character to a following space, so a text may
-    be cut before its runs of ASCII white space and each part be encoded on its own.
-    White space beyond ASCII could join such a run; texts that hold it are encoded whole.
-    """
-
-    PARTS = re.compile(r"[ \t-\r]*[^ \t-\r]+|[ \t-\r]+")
-    WIDE_SPACE = re.compile(r"[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
-
-    #: How the vocabulary's makers cut texts before merging bytes.
-    PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-    def __init__(self, ranks: str) -> None:
-        pairs = (line.split() for line in ranks.splitlines() if line)
-        known = {base64.b64decode(token): int(rank) for token, rank in pairs}
-        # names of special tokens in a text are ordinary text
-        self.tokenizer = tiktoken.Encoding("packing", pat_str=self.PATTERN, mergeable_ranks=known, special_tokens={})
-        self.known: dict[str, bytes] = {}
-
-    def ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode_ordinary(text), "<u4").tobytes()
-
-    def encode(self, text: str) -> bytes:
-        if self.WIDE_SPACE.search(text):
-            return self.ids(text)
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        found, known = [], self.known
-        for part in self.PARTS.findall(text):
-            ids = known.get(part)
-            if ids is None:
-                ids = self.ids(part)
-                if len(part) <= 64:
-                    known[part] = ids
-            found.append(ids)
-        return b"".join(found)
-
-
-_OPEN: dict[str, CachedTokenizer] = {}
+#: How the vocabulary's makers cut texts before merging bytes.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def _opened(model: str) -> CachedTokenizer:
-    """The worker's one copy of a tokenizer, with what it remembers of earlier batches."""
-    if model not in _OPEN:
-        _OPEN.clear()
-        _OPEN[model] = CachedTokenizer(model)
-    return _OPEN[model]
+def open_tokenizer(ranks: str) -> tiktoken.Encoding:
+    """The tokenizer of a rank file's content; names of special tokens in a text are ordinary text."""
+    pairs = (line.split() for line in ranks.splitlines() if line)
+    known = {base64.b64decode(token): int(rank) for token, rank in pairs}
+    return tiktoken.Encoding("packing", pat_str=PATTERN, mergeable_ranks=known, special_tokens={})
 
 
 def pieces(docs: DataFrame, tokenizer: str, room: int, end_id: int) -> DataFrame:
@@ -99,12 +56,12 @@ def pieces(docs: DataFrame, tokenizer: str, room: int, end_id: int) -> DataFrame
         model = file.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _opened(model).encode
-        chunk, places, end = TaskContext.get().partitionId(), Counter(), np.array([end_id], "<u4").tobytes()
+        encode = open_tokenizer(model).encode_ordinary
+        chunk, places = TaskContext.get().partitionId(), Counter()
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-                ids = encode(text.as_py()) + end
+                ids = np.array([*encode(text.as_py()), end_id], "<u4").tobytes()
                 total = len(ids) // 4
                 starts = [0, *range(total % room or room, total, room)]
                 for piece, (a, b) in enumerate(zip(starts, [*starts[1:], total], strict=True)):
