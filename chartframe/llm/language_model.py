@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartframe.llm.common import utf8
+from chartframe.llm.common import map_rows, utf8
 from chartframe.llm.word_tables import count_words, frequent_words
 from chartframe.session import settle
 
@@ -51,12 +51,11 @@ _SHARED_CLASSES = _SharedClasses()
 
 @dataclass
 class Vocabulary:
-    """Frequent words with class and count; how likely a class is at all."""
+    """Frequent words, each with its class and the logarithm of its smoothed count."""
 
     words: dict[bytes, int]
-    counts: np.ndarray
+    logs: np.ndarray
     classes: np.ndarray
-    noise: np.ndarray
 
     def codes(self, text: bytes) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
         """Class of each word and of the end, each word's place among the frequent ones (or
@@ -68,12 +67,15 @@ class Vocabulary:
         return classes, at, rare
 
 
-def _contexts(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Next class and the two classes before it, for all words of some texts."""
-    padded = np.concatenate([np.r_[END, END, t] for t in texts]) if texts else np.zeros(0, np.int64)
-    real = np.concatenate([np.r_[False, False, np.ones(len(t), bool)] for t in texts]) if texts else np.zeros(0, bool)
-    at = np.flatnonzero(real)
-    return padded[at], np.stack([padded[at - 1], padded[at - 2]], 1)
+def _contexts(codes: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Next class and the two classes before it for all words of some coded texts, and where
+    each text's words begin."""
+    texts = [np.frombuffer(c.as_buffer(), "<u2") for c in codes]
+    lengths = np.fromiter(map(len, texts), np.int64, len(texts))
+    start = np.full(PLACES, END, "<u2")
+    padded = np.concatenate([start, *(part for t in texts for part in (t, start))]).astype(np.int64)
+    at = np.arange(lengths.sum()) + PLACES * np.repeat(np.arange(1, len(texts) + 1), lengths)
+    return padded[at], np.stack([padded[at - 1], padded[at - 2]], 1), np.cumsum(lengths) - lengths
 
 
 def start_parameters(noise: np.ndarray) -> np.ndarray:
@@ -101,7 +103,7 @@ def train_step(table: np.ndarray, squares: np.ndarray, noise: np.ndarray, target
     drawn = rng.choice(CLASSES, NOISE, p=noise)
     first, second = seen[context[:, 0]], seen[context[:, 1]]
     guess = first * weigh[0] + second * weigh[1]
-    sigmoid = lambda x: 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+    sigmoid = lambda x: 0.5 + 0.5 * np.tanh(0.5 * x)
     base = base - np.log(NOISE * noise).astype(base.dtype)
     wanted, other = said[target], said[drawn]
     true = 1 - sigmoid((guess * wanted).sum(1) + base[target])
@@ -118,8 +120,8 @@ def train_step(table: np.ndarray, squares: np.ndarray, noise: np.ndarray, target
     table += RATE * up / np.sqrt(squares + 1e-10)
 
 
-def train(texts: DataFrame, vocabulary, noise: np.ndarray) -> np.ndarray:
-    """Parameters after one pass over all ``texts``, in rounds over different documents.
+def train(coded: DataFrame, noise: np.ndarray) -> np.ndarray:
+    """Parameters after one pass over all ``coded`` texts, in rounds over different documents.
 
     In a round every task trains a copy on its own documents; the copies' mean, weighed by
     their words, starts the next round.
@@ -131,7 +133,7 @@ def train(texts: DataFrame, vocabulary, noise: np.ndarray) -> np.ndarray:
             mine = table.astype(np.float32)
             squares, rng, seen = np.zeros_like(mine), np.random.default_rng(number), 0
             for batch in batches:
-                target, context = _contexts([vocabulary.value.codes(t.as_py())[0] for t in batch["text"]])
+                target, context, _ = _contexts(batch["codes"])
                 order = rng.permutation(len(target))
                 for at in range(0, len(order), STEP_WORDS):
                     part = order[at : at + STEP_WORDS]
@@ -142,7 +144,7 @@ def train(texts: DataFrame, vocabulary, noise: np.ndarray) -> np.ndarray:
                 yield pa.record_batch(columns, ["row", "seen", *names])
 
         names = [f"p{i}" for i in range(table.shape[1])]
-        part = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS)) == number).select("text")
+        part = coded.where(F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS)) == number).select("codes")
         copies = part.mapInArrow(run, "row long, seen double, " + ", ".join(f"{n} double" for n in names))
         for row in copies.groupBy("row").agg(*(F.sum(n) / F.sum("seen") for n in names)).collect():
             table[row[0]] = row[1:]
@@ -192,42 +194,53 @@ def score_texts(docs: DataFrame, learns: Column) -> DataFrame:
     noise[END] += n_docs
     noise /= noise.sum()
     classes = np.array([*range(len(own)), *(shared_class(bytes(w)) for w in words[OWN:]), END], np.int64)
-    vocabulary = spark.sparkContext.broadcast(Vocabulary({bytes(w): i for i, w in enumerate(words)}, n, classes, noise))
-    model = train(texts.where("learns"), vocabulary, noise)
+    logs = np.log10(np.append(n, 1) + SMOOTHING)
+    vocabulary = spark.sparkContext.broadcast(Vocabulary({bytes(w): i for i, w in enumerate(words)}, logs, classes))
     # a word's share of its class: (count + smoothing) / room, with room for one unseen word
     room = np.log10(in_shared + SMOOTHING * (kinds_shared + 1))
     base_room = float(np.log10(n_all + SMOOTHING * (kinds + 1)))
     end_score = float(np.log10(n_docs + SMOOTHING))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = vocabulary.value
-        log_n = np.log10(np.append(known.counts, 1) + SMOOTHING)
+    def code(batch: pa.RecordBatch) -> pa.RecordBatch:
+        known, rows = vocabulary.value, []
+        for text in batch["text"]:
+            codes, at, rare = known.codes(text.as_py())
+            seen, shared = at[at >= 0], codes[:-1][codes[:-1] >= OWN]
+            base = known.logs[seen].sum() + end_score - base_room * len(codes)
+            in_class = known.logs[seen[seen >= OWN]].sum() - room[shared].sum()
+            left = [{"word": w, "times": k} for w, k in Counter(rare).items()]
+            rows.append((codes.astype("<u2").tobytes(), len(codes), len(seen) + (n_docs > 0), base, in_class, left))
+        rare_type = pa.list_(pa.struct([("word", pa.binary()), ("times", pa.int64())]))
+        types = [pa.binary(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), rare_type]
+        columns = [pa.array([r[i] for r in rows], t) for i, t in enumerate(types)]
+        return pa.record_batch([batch["doc_id"], batch["learns"], *columns], ["doc_id", "learns", "codes", "n_tokens", "known", "base", "in_class", "rare"])
+
+    # texts are split into words once; training and scoring read two bytes a word
+    coded = map_rows(
+        texts, "doc_id long, learns boolean, codes binary, n_tokens long, known long, base double, in_class double, "
+        "rare array<struct<word: binary, times: long>>", code
+    )
+    coded = settle(coded.withColumn("row", F.monotonically_increasing_id()), "coded-texts")
+    model = train(coded.where("learns"), noise)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(at, 1000) for b in batches for at in range(0, b.num_rows, 1000)):
-            coded = [known.codes(t.as_py()) for t in batch["text"]]
-            target, context = _contexts([c[0] for c in coded])
-            ends = np.cumsum([len(c[0]) for c in coded])
-            of_class = np.add.reduceat(log_probabilities(model, target, context), np.r_[0, ends[:-1]]) / np.log(10)
-            rows = []
-            for (codes, at, rare), by_class in zip(coded, of_class, strict=True):
-                seen, shared = at[at >= 0], codes[:-1][codes[:-1] >= OWN]
-                base = log_n[seen].sum() + end_score - base_room * len(codes)
-                score = by_class + log_n[seen[seen >= OWN]].sum() - room[shared].sum()
-                rows.append((len(codes), len(seen) + (n_docs > 0), base, score, [{"word": w, "times": k} for w, k in Counter(rare).items()]))
-            types = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.struct([("word", pa.binary()), ("times", pa.int64())]))]
-            columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)]
-            yield pa.record_batch([batch["doc_id"], *columns], ["doc_id", "n_tokens", "known", "base", "by_model", "rare"])
-
-    scored = texts.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, n_tokens long, known long, base double, by_model double, rare array<struct<word: binary, times: long>>"
+            target, context, starts = _contexts(batch["codes"])
+            by_class = np.add.reduceat(log_probabilities(model, target, context), starts) / np.log(10)
+            columns = [batch[name] for name in kept]
+            yield pa.record_batch([*columns, pa.array(by_class + np.asarray(batch["in_class"]))], [*kept, "by_model"])
+
+    kept = ["row", "doc_id", "n_tokens", "known", "base"]
+    scored = coded.select(*kept, "in_class", "codes").mapInArrow(
+        score, "row long, doc_id long, n_tokens long, known long, base double, by_model double"
     )
-    scored = settle(scored.withColumn("row", F.monotonically_increasing_id()), "scored")
-    words_left = scored.select("row", F.inline("rare")).join(counts, "word", "left")
+    words_left = coded.select("row", F.inline("rare")).join(counts, "word", "left")
     more = words_left.groupBy("row").agg(
         F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)).alias("more"),
         F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("more_known"),
     )
     add = lambda column, extra: F.col(column) + F.coalesce(extra, F.lit(0))
-    return scored.drop("rare").join(more, "row", "left").select(
+    return scored.join(more, "row", "left").select(
         "doc_id", "n_tokens", add("known", "more_known").alias("n_known"), F.lit(n_all).cast("long").alias("train_tokens"),
         add("base", "more").alias("base_score"), add("by_model", "more").alias("score"),
     )
