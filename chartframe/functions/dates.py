@@ -30,7 +30,7 @@ def iso_timestamp(text: Column) -> Column:
     minute = F.when(part(5) == "", F.lit("0")).otherwise(part(5)).cast("int")
     sec_text = F.concat(
         F.when(part(6) == "", F.lit("0")).otherwise(part(6)),
-        part(7),
+        F.substring(part(7), 1, 7),  # microseconds; further digits are cut
     )
     seconds = sec_text.try_cast("decimal(16,6)")
     stamp = F.try_make_timestamp_ntz(

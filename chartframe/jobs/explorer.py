@@ -13,7 +13,7 @@ from chartframe.operators import cube as cubes
 from chartframe.functions.rules import EXACT_DISTINCT_ROW_LIMIT
 from chartframe.operators.measures import measure
 from chartframe.operators.quantiles import grouped_aggregates
-from chartframe.session import new_work_dir
+from chartframe.session import new_work_dir, settle
 from chartframe.sinks.files import refuse_existing, write_parquet
 
 
@@ -36,6 +36,18 @@ def month_region_channel_cube(spark: SparkSession, tables: str) -> DataFrame:
                       "m0", "m1", "m2")
 
 
+def quarter_week_region_product_cube(spark: SparkSession, tables: str) -> DataFrame:
+    """Orders by quarter, week, region and product; the groupings too large to ship are listed beside it."""
+    df = orders(spark, tables).select("order_ts", "region", "product", "amount", "unit_price")
+    keys = [dim_key(time_bucket(F.col("order_ts"), grain)) for grain in ("quarter", "week")]
+    finite = lambda v: F.when(~F.isnan(v) & (F.abs(v) < float("inf")), v)
+    rows, cells = cubes.available_cube(df, [*keys, dim_key(F.col("region")), dim_key(F.col("product"))], {
+        "m0": measure("count"), "m1": finite(measure("sum", "amount")), "m2": finite(measure("avg", "unit_price")),
+    })
+    settle(cells.filter(~F.col("available")), "withheld-groupings")
+    return rows
+
+
 def _cube_sql(dims: list[str], measures: list[str], sets: list[tuple[int, ...]]) -> str:
     parts = []
     for s in sets:

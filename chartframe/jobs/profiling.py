@@ -185,6 +185,11 @@ def survey_text_dates(spark: SparkSession, tables: str) -> DataFrame:
     return text_kinds.text_dates(survey_text_signals(spark, tables))
 
 
+def survey_answers_per_month(spark: SparkSession, tables: str) -> DataFrame:
+    """Answers per month by every survey text column that holds dates."""
+    return text_kinds.dates_per_month(read_table(spark, tables, "survey_answers"), survey_text_signals(spark, tables))
+
+
 def survey_symbol_numbers(spark: SparkSession, tables: str) -> DataFrame:
     """Survey text columns that are numbers with currency, percent or thousands separators."""
     return text_kinds.symbol_numbers(survey_text_signals(spark, tables))
