@@ -10,7 +10,7 @@ from chartframe.functions.numeric import stable_round
 from chartframe.jobs.order_views import orders
 from chartframe.jobs.sqltext import key, month, rounded
 from chartframe.operators import cube as cubes
-from chartframe.functions.rules import EXACT_DISTINCT_ROW_LIMIT
+from chartframe.functions.rules import CUBE_CELL_LIMIT, EXACT_DISTINCT_ROW_LIMIT
 from chartframe.operators.measures import measure
 from chartframe.operators.quantiles import grouped_aggregates
 from chartframe.session import new_work_dir, settle
@@ -68,6 +68,19 @@ MONTH_REGION_CHANNEL_CUBE_SQL = _cube_sql(
 )
 
 
+def _finite(number: str) -> str:
+    return f"CASE WHEN isfinite({number}) THEN {rounded(number)} END"
+
+
+QUARTER_WEEK_REGION_PRODUCT_CUBE_SQL = f"""
+SELECT * FROM ({_cube_sql(
+    [key(f"strftime(date_trunc('{grain}', order_ts), '%Y-%m-%d')") for grain in ("quarter", "week")] + [key("region"), key("product")],
+    ["count(*) AS m0", f"{_finite('sum(CAST(amount AS DOUBLE))')} AS m1", f"{_finite('avg(CAST(unit_price AS DOUBLE))')} AS m2"],
+    cubes.groupings(4),
+)}) QUALIFY count(*) OVER (PARTITION BY grouping) <= {CUBE_CELL_LIMIT}
+"""
+
+
 def day_product_region_cells(spark: SparkSession, tables: str) -> DataFrame:
     """Key combinations per grouping of (day, product, region) and whether it can ship."""
     df = orders(spark, tables)
