@@ -3,7 +3,9 @@
 Each document gets a few shape measures. Their distribution is kept for every language
 and source as counts of logarithmic buckets, a quantile sketch with a fixed relative
 error that merges by addition. A document is rejected when a measure lies far above
-what is usual among its like. All steps are DataFrame expressions.
+what is usual among its like. What is usual is read off the lower half of the documents,
+and no source may allow more than its language and the whole corpus do, so that a source
+full of junk does not make junk usual. All steps are DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -16,20 +18,22 @@ from chartframe.session import settle
 
 #: Ratio of neighbouring bucket limits; quantiles are right within about one percent.
 GAMMA = 1.02
-#: A language and source with fewer documents borrows the limits of its language, and a
-#: language with fewer documents those of the whole corpus.
+#: A source or language with fewer documents sets no limits of its own.
 MIN_DOCS = 200
-#: A limit is the upper quartile plus this many quartile distances.
+#: A limit is the median plus this many spreads; a spread is twice the distance from the
+#: lower quartile to the median, which junk does not widen.
 FENCE = 4.0
-#: Measures, each with the least quartile distance and the least limit that counts. They
-#: keep a corpus of almost equal documents from rejecting every small difference.
+#: Measures, each with the least spread that counts. It keeps a corpus of almost equal
+#: documents from rejecting every small difference, such as one repeated line of three.
 MEASURES = {
-    "symbol_share": (0.01, 0.05),
-    "dup_line_share": (0.05, 0.4),
-    "repeat_share": (0.05, 0.3),
-    "mean_word_chars": (0.5, 10.0),
-    "mark_share": (0.03, 0.25),
+    "symbol_share": 0.01,
+    "dup_line_share": 0.1,
+    "repeat_share": 0.1,
+    "mean_word_chars": 0.5,
+    "mark_share": 0.03,
 }
+#: Measures that differ by nature between languages: the corpus does not bound a language's limit.
+OF_LANGUAGE = {"mean_word_chars"}
 
 
 def repeated_words() -> Column:
@@ -70,7 +74,7 @@ def text_counts(docs: DataFrame, *keep: str) -> DataFrame:
     """))
     lines = F.expr(rf"filter(split(text, '\n'), l -> l rlike '[^{SPACE}]')".replace("\\", "\\\\"))
     rows = rows.withColumn("lines", lines)
-    marks = rf"(?<![^{SPACE}])[^\p{{L}}\p{{N}}{SPACE}](?![^{SPACE}])|[^\p{{L}}\p{{N}}{SPACE}]{{2}}(?![^{SPACE}])"
+    marks = rf"(?<![^{SPACE}])[^\p{{L}}\p{{M}}\p{{N}}{SPACE}](?![^{SPACE}])|[^\p{{L}}\p{{M}}\p{{N}}{SPACE}]{{2}}(?![^{SPACE}])"
     counts = F.struct(
         "n_words",
         (F.length("text") - F.regexp_count("text", F.lit(f"[{SPACE}]"))).cast("long").alias("word_chars"),
@@ -114,12 +118,11 @@ def limits(sketch: DataFrame, keys: list[str]) -> DataFrame:
     ranked = merged.select("*", upto.alias("upto"), F.sum("docs").over(group).alias("of"))
     value = F.when(F.col("bucket") == -100_000, 0.0).otherwise(F.pow(F.lit(GAMMA), F.col("bucket") - 0.5))
     at = lambda share: F.min(F.when(F.col("upto") >= share * F.col("of"), value))
-    quartiles = ranked.groupBy(*keys, "measure").agg(at(0.25).alias("low"), at(0.75).alias("high"), F.max("of").alias("of"))
-    spread, floor = F.lit(None).cast("double"), F.lit(None).cast("double")
-    for name, (least_spread, least_limit) in MEASURES.items():
+    quartiles = ranked.groupBy(*keys, "measure").agg(at(0.25).alias("low"), at(0.5).alias("middle"), F.max("of").alias("of"))
+    spread = F.lit(None).cast("double")
+    for name, least_spread in MEASURES.items():
         spread = F.when(F.col("measure") == name, least_spread).otherwise(spread)
-        floor = F.when(F.col("measure") == name, least_limit).otherwise(floor)
-    limit = F.greatest(floor, F.col("high") + FENCE * F.greatest(spread, F.col("high") - F.col("low")))
+    limit = F.col("middle") + FENCE * F.greatest(spread, 2 * (F.col("middle") - F.col("low")))
     per = quartiles.groupBy(*keys).agg(
         F.map_from_entries(F.collect_list(F.struct("measure", limit))).alias("limits"), F.max("of").alias("docs")
     )
@@ -127,14 +130,23 @@ def limits(sketch: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def learn_limits(counts: DataFrame) -> DataFrame:
-    """The limits of each language and source (``lang, source, limits``) from text counts."""
+    """The limits of each language and source (``lang, source, limits``) from text counts:
+    the lowest of its own, its language's and the corpus's."""
     sketch = settle(sketches(measures(counts)), "quantiles")
     of_source, of_lang = limits(sketch, ["lang", "source"]), limits(sketch, ["lang"])
     of_lang = of_lang.select(F.col("lang").alias("of"), F.col("limits").alias("lang_limits"), F.col("docs").alias("lang_docs"))
     overall = limits(sketch, []).select("limits").scalar()
-    usual = F.when(F.col("docs") >= MIN_DOCS, F.col("limits")).when(F.col("lang_docs") >= MIN_DOCS, F.col("lang_limits"))
-    joined = of_source.join(of_lang, F.col("lang") == F.col("of"))
-    return settle(joined.select("lang", "source", usual.otherwise(overall).alias("limits")), "limits")
+    joined = of_source.join(of_lang, F.col("lang") == F.col("of")).withColumn("overall", overall)
+    own, shared = F.col("docs") >= MIN_DOCS, F.col("lang_docs") >= MIN_DOCS
+
+    def lowest(name: str) -> Column:
+        of_all = F.col("overall")[name]
+        if name in OF_LANGUAGE:
+            of_all = F.when(~shared, of_all)
+        return F.least(F.when(own, F.col("limits")[name]), F.when(shared, F.col("lang_limits")[name]), of_all)
+
+    learned = F.create_map(*(part for name in MEASURES for part in (F.lit(name), lowest(name))))
+    return settle(joined.select("lang", "source", learned.alias("limits")), "limits")
 
 
 def judge(counts: DataFrame, learned: DataFrame, min_words: int = 50, max_repeat_percent: int = 50) -> DataFrame:

@@ -142,6 +142,24 @@ def test_quality_counts(docs, texts, empty):
     assert quality.judge_quality(empty).count() == quality.keep_good(empty).count() == 0
 
 
+def test_quality_limits_follow_the_corpus(spark):
+    rng = random.Random(8)
+    rows = []
+    for i in range(3000):  # made up for the test: a third of the texts of source s0 is symbol junk
+        source, lang = ("s0", "en") if i < 1000 else ("s1", "en") if i < 2000 else ("s2", "fi")
+        text = ["".join(rng.choices("abcde", k=rng.randint(3, 7) * (1 + (lang == "fi")))) for _ in range(80)]
+        if i < 1000 and i % 3 == 0:
+            text = [w + "$%&"[rng.randrange(3)] * 3 for w in text]
+        if i == 1500:  # words twice as long are usual in one language and junk in the other
+            text = [w + w for w in text]
+        rows.append((i, " ".join(text), lang, source))
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    expected = {i for i in range(1000) if i % 3 == 0} | {1500}
+    for part in (table, table.where("source <> 's1'"), table.where("source = 's0'")):
+        ids = {r.doc_id for r in part.select("doc_id").collect()}
+        assert {r.doc_id for r in quality.judge_quality(part).where("not kept").collect()} == expected & ids
+
+
 def test_top_k_with_ties_and_odd_vectors(spark):
     rng = np.random.default_rng(2)
     vectors = {i: [float(x) for x in rng.integers(-2, 3, 4) / 4] for i in range(60)}
