@@ -2,9 +2,11 @@
 
 Two zstandard dictionaries are made from labelled texts: one of what ordinary texts
 often say, one that also holds the words and word beginnings typical of toxic texts.
-Every word of a document is a window that both compress; how many bytes the toxic
-dictionary saves is the evidence, weighed by how often labelled texts of either kind
-show such a saving and turned into a probability by a calibrated logistic curve.
+Both compress every word of a document; how many bytes the toxic dictionary saves is the
+word's evidence, weighed by how often labelled texts of either kind show such a saving.
+The evidence is added up over windows of some hundred words, one from every word on, and
+a logistic curve calibrated on such windows turns the highest sum into a probability: a
+toxic passage counts the same however much ordinary text surrounds it.
 """
 
 from __future__ import annotations
@@ -33,6 +35,8 @@ TOXIC_WORDS = 400
 LEAST_EVIDENCE = 60.0
 #: Savings in bytes are told apart up to here, and from -LOSS.
 SAVING, LOSS = 15, 2
+#: Words of a window; a shorter text is one window.
+WINDOW = 200
 #: Words whose savings a worker remembers.
 REMEMBERED = 600_000
 #: A fixed start of every window. Both dictionaries hold it, so that both lengths include
@@ -124,8 +128,8 @@ class ToxicityModel:
         return min(SAVING, max(-LOSS, saved)) + LOSS
 
     def savings(self, text: bytes) -> np.ndarray:
-        """How many words of a text show each saving."""
-        known, counts = self._savings, [0] * len(self.weights)
+        """The saving of each word of a text."""
+        known, found = self._savings, []
         if len(known) > REMEMBERED:
             known.clear()
         for word in text.lower().split():
@@ -134,11 +138,17 @@ class ToxicityModel:
                 at = self.saving(word)
                 if len(word) <= 64:
                     known[word] = at
-            counts[at] += 1
-        return np.array(counts)
+            found.append(at)
+        return np.array(found, np.uint8)
 
-    def scores(self, counts: np.ndarray) -> np.ndarray:
-        x = self.slope * np.minimum(counts @ self.weights, 50.0) + self.base
+    def evidence(self, savings: np.ndarray) -> float:
+        """Evidence of a text's most toxic window, from the savings of its words."""
+        upto = np.concatenate([[0.0], np.cumsum(self.weights[savings])])
+        width = min(WINDOW, len(savings))
+        return min(50.0, float((upto[width:] - upto[: len(upto) - width]).max()))
+
+    def scores(self, evidence: np.ndarray) -> np.ndarray:
+        x = self.slope * evidence + self.base
         return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
@@ -154,11 +164,12 @@ def fit(toxic: list[bytes], ordinary: list[bytes], toxic_share: float) -> Toxici
     if not toxic or not ordinary:
         return model
     model.open()
-    counts = np.array([model.savings(t) for t in toxic + ordinary])
+    savings = [model.savings(t) for t in toxic + ordinary]
+    counts = np.array([np.bincount(s, minlength=len(model.weights)) for s in savings])
     labels = np.r_[np.ones(len(toxic)), np.zeros(len(ordinary))]
     rate = lambda rows: (rows.sum(0) + 0.5) / (rows.sum() + 0.5 * counts.shape[1])
     model.weights = np.log(rate(counts[labels == 1]) / rate(counts[labels == 0]))
-    model.slope, model.base = _logistic(np.minimum(counts @ model.weights, 50.0), labels, toxic_share)
+    model.slope, model.base = _logistic(np.array([model.evidence(s) for s in savings]), labels, toxic_share)
     return model
 
 
@@ -187,16 +198,16 @@ def learn(docs: DataFrame, labels: DataFrame, usable: Column, sample_docs: int =
     """
     known = labels.where(usable & F.col("toxic").isin(0, 1)).select("doc_id", "toxic").distinct()
     n = {row["toxic"]: row["count"] for row in known.groupBy("toxic").count().collect()}
-    texts = known.join(docs.select("doc_id", utf8(F.col("text")).alias("text")), "doc_id").where(
-        F.length("text") <= SAMPLE_BYTES
-    )
+    texts = docs.select("doc_id", utf8(F.col("text")).alias("text")).where(F.length("text") <= SAMPLE_BYTES)
     picked: dict[int, list[bytes]] = {}
     for kind in (1, 0):
         # a little more than needed by hash, then the exact number: no full sort of texts
         share = min(1.0, 1.5 * sample_docs / max(1, n.get(kind, 0)))
         order = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30))
-        rows = texts.where((F.col("toxic") == kind) & (order < int(share * (1 << 30)) + 1))
-        rows = rows.select(order.alias("place"), "doc_id", "text").orderBy("place", "doc_id", "text").limit(sample_docs)
+        ids = known.where((F.col("toxic") == kind) & (order < int(share * (1 << 30)) + 1)).select("doc_id")
+        # these few ids go to the texts, so that no text moves but the sample
+        rows = texts.join(F.broadcast(ids), "doc_id").select(order.alias("place"), "doc_id", "text")
+        rows = rows.orderBy("place", "doc_id", "text").limit(sample_docs)
         picked[kind] = [bytes(row["text"]) for row in rows.toLocalIterator()]
     return fit(picked[1], picked[0], n.get(1, 0) / max(1, sum(n.values())))
 
@@ -215,7 +226,7 @@ def _opened(model: ToxicityModel) -> ToxicityModel:
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "toxicity") -> DataFrame:
-    """Add each whole text's score (0 to 1, higher: more likely toxic) as column ``name``.
+    """Add the score of each text's most toxic window (0 to 1, higher: more likely toxic) as column ``name``.
 
     An older column of that name is replaced. One row for each input row, repeated rows and
     null ids included; null and empty texts get the score of a text without evidence.
@@ -226,8 +237,8 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "toxicity")
     def rows(batch: pa.RecordBatch) -> pa.RecordBatch:
         ready = _opened(model)
         texts: Iterable[bytes] = (t.as_py() for t in batch["_text"])
-        counts = np.array([ready.savings(t) for t in texts]).reshape(batch.num_rows, len(model.weights))
-        return pa.record_batch([batch[n] for n in names] + [pa.array(ready.scores(counts))], [*names, name])
+        evidence = np.array([ready.evidence(ready.savings(t)) for t in texts], float)
+        return pa.record_batch([batch[n] for n in names] + [pa.array(ready.scores(evidence))], [*names, name])
 
     schema = StructType([*docs.schema.fields, StructField(name, DoubleType())])
     return map_rows(docs.withColumn("_text", utf8(F.col("text"))), schema, rows)

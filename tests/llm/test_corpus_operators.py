@@ -207,6 +207,11 @@ def test_toxicity_on_held_out_texts(spark, docs, empty):
     scored = toxicity.with_toxicity(table.where("doc_id >= 400"), model).collect()
     right = sum((r.toxicity >= 0.3) == bool(r.toxic) for r in scored)
     assert right >= 0.95 * len(scored)
+    # a toxic passage is found inside a long ordinary text, at its start and at its end
+    around, insult = rng.choices(plain, k=10_000), ["grumblefoot", "snotwhistle"] * 2
+    long = [around, insult + around, around[:5000] + insult + around[5000:], around + insult]
+    table = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(long)], "doc_id long, text string")
+    assert [r.toxicity >= 0.3 for r in toxicity.with_toxicity(table, model).orderBy("doc_id").collect()] == [False, True, True, True]
     assert toxicity.with_toxicity(docs, model, "word").count() == docs.count()
     assert toxicity.with_toxicity(empty, toxicity.fit([], [], 0.0)).count() == 0
 
