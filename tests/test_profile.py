@@ -130,3 +130,20 @@ def test_many_tables_profile_equals_one_by_one(spark, small):
                     assert v != v and got[k] != got[k] or abs(got[k] - v) <= 1e-9 * max(1.0, abs(v)), (n, k)
                 else:
                     assert got[k] == v, (n, r["column_name"], k)
+
+
+def test_full_profile_has_all_tops_correlations_and_notes(spark, small, tmp_path):
+    from chartframe.jobs.recommending import full_profiles, quality_findings
+
+    for n in ["shop_orders", "station_weather", "survey_answers"]:
+        df = spark.read.parquet(f"{small}/{n}.parquet")
+        if n == "shop_orders":
+            df = df.select("*", *(F.col("region").alias(f"again_{i}") for i in range(31)))
+        df.write.parquet(f"{tmp_path}/{n}.parquet")
+    got = {(r["table_name"], r["column_name"]): r for r in full_profiles(spark, str(tmp_path)).collect()}
+    assert all(bool(r["top"]) == (r["role"] in ("dimension", "dimension_high")) for r in got.values())
+    assert got["shop_orders", "again_30"]["top"] == got["shop_orders", "region"]["top"]
+    found = {c["column_name"]: c["r"] for c in got["shop_orders", "amount"]["correlations"]}
+    assert "quantity" in found and "unit_price" in found
+    notes = {(*k, n["kind"], n["detail"]) for k, r in got.items() for n in r["notes"] or []}
+    assert notes and notes == {tuple(r) for r in quality_findings(spark, str(tmp_path)).collect()}
