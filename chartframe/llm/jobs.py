@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartframe.llm import (
+    language_id,
     language_model,
     packing,
     pieces,
@@ -98,3 +99,11 @@ def encoded_documents(spark: SparkSession, tables: str) -> DataFrame:
     file = tokenizer_file("piece_bpe_32k.model")
     decoded = pieces.decode(pieces.encode(docs, file), file)
     return decoded.select("doc_id", "ids", (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"))
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """The language of every document; a fifth of the labels is held out to measure it."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text", "lang")
+    held_out = id_remainder(F.col("doc_id"), 5) == 0
+    told = language_id.with_language(docs.drop("lang"), language_id.learn(docs, ~held_out), "lang_pred")
+    return told.select("doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_pred_score").alias("score"))
