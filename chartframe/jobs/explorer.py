@@ -10,7 +10,7 @@ from chartframe.functions.numeric import stable_round
 from chartframe.jobs.order_views import orders
 from chartframe.jobs.sqltext import key, month, rounded
 from chartframe.operators import cube as cubes
-from chartframe.functions.rules import CUBE_CELL_LIMIT, EXACT_DISTINCT_ROW_LIMIT
+from chartframe.functions.rules import CUBE_CELL_LIMIT
 from chartframe.operators.measures import measure
 from chartframe.operators.quantiles import grouped_aggregates
 from chartframe.session import new_work_dir, settle
@@ -25,13 +25,11 @@ def month_region_channel_cube(spark: SparkSession, tables: str) -> DataFrame:
     """Grand total, each single dimension and each pair of month, region and channel."""
     df = orders(spark, tables).select("order_ts", "region", "channel", "amount", "unit_price")
     keys = [_month_key(), dim_key(F.col("region")), dim_key(F.col("channel"))]
-    # exact medians per grouping: plain aggregates up to the exact-count limit,
-    # rank selection beyond it (see chartframe.operators.quantiles)
     rows = cubes.expand_groupings(df, keys)
     out = grouped_aggregates(
         rows, [F.col("grouping"), F.col("k0"), F.col("k1")],
         {"m0": measure("count"), "m1": measure("sum", "amount")},
-        {"m2": F.col("unit_price")}, EXACT_DISTINCT_ROW_LIMIT, finish=stable_round, largest_group=df)
+        {"m2": F.col("unit_price")}, finish=stable_round)
     return out.select(F.col("_k0").alias("grouping"), F.col("_k1").alias("k0"), F.col("_k2").alias("k1"),
                       "m0", "m1", "m2")
 

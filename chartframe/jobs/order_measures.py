@@ -10,7 +10,6 @@ from chartframe.functions.numeric import finite_pearson, pearson, stable_round
 from chartframe.jobs.order_views import orders, weather
 from chartframe.jobs.sqltext import key, rounded
 from chartframe.operators import filters, views
-from chartframe.functions.rules import EXACT_DISTINCT_ROW_LIMIT
 from chartframe.operators.measures import measure
 from chartframe.operators.quantiles import grouped_aggregates
 
@@ -30,7 +29,7 @@ def channel_measures(spark: SparkSession, tables: str) -> DataFrame:
             "max_amount": measure("max", "amount"),
         },
         {"median_amount": F.col("amount")},
-        EXACT_DISTINCT_ROW_LIMIT, finish=stable_round,
+        finish=stable_round,
     )
     return out.withColumnRenamed("_k0", "k").select(
         "k", "rows", "discounts", "customers", "sum_amount", "avg_price", "min_amount", "max_amount", "median_amount")

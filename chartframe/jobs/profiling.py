@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartframe.functions.numeric import finite_or_null, finite_pearson, pearson
@@ -24,17 +24,19 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def table_profile(spark: SparkSession, tables: str, name: str, columns=None, exact=True) -> DataFrame:
+def table_profile(spark: SparkSession, tables: str, name: str, columns=None, medians=True) -> DataFrame:
     """Counts, ranges, distinct counts, role, grain, interest and missing code per column."""
-    df = read_table(spark, tables, name)
-    p = profile.profile_counts(df, name, exact=exact, columns=columns)
-    return settle(profile.missing_code(profile.interest(profile.grain(profile.classify(p)))))
+    return tables_profile(spark, tables, {name: columns}, medians)
+
 
+def tables_profile(spark: SparkSession, tables: str, columns=None, medians=True) -> DataFrame:
+    """Profiles of several tables computed together (see ``profile.profile_tables``).
 
-def tables_profile(spark: SparkSession, tables: str, names=PROFILED_TABLES) -> DataFrame:
-    """Profiles of several tables computed together (see ``profile.profile_tables``)."""
-    frames = {n: read_table(spark, tables, n) for n in names}
-    p = profile.profile_tables(frames)
+    ``columns`` has the names of each table's columns to profile, or None for all of them.
+    """
+    columns = columns or dict.fromkeys(PROFILED_TABLES)
+    frames = {n: read_table(spark, tables, n) for n in columns}
+    p = profile.profile_tables(frames, columns=columns, medians=medians)
     return settle(profile.missing_code(profile.interest(profile.grain(profile.classify(p)))))
 
 
@@ -49,29 +51,28 @@ def column_type_families(spark: SparkSession, tables: str) -> DataFrame:
 
 def column_roles(spark: SparkSession, tables: str) -> DataFrame:
     """Role of every column of the profiled tables (measure, dimension, temporal, id, ...)."""
-    return tables_profile(spark, tables).select("table_name", "column_name", "role", "ordered")
+    return tables_profile(spark, tables, medians=False).select("table_name", "column_name", "role", "ordered")
 
 
-def _selected(spark, tables, picks: dict[str, list[str]]) -> DataFrame:
-    return union_all([table_profile(spark, tables, t, cols) for t, cols in picks.items()])
+MEASURED = {"shop_orders": ORDER_MEASURES, "station_weather": WEATHER_READINGS}
+TIMED = {"shop_orders": ["order_ts"], "station_weather": ["day"], "file_listing": ["modified"]}
 
 
 def measure_interest(spark: SparkSession, tables: str) -> DataFrame:
     """How interesting each order and weather measure is to chart."""
-    p = _selected(spark, tables, {"shop_orders": ORDER_MEASURES, "station_weather": WEATHER_READINGS})
+    p = tables_profile(spark, tables, MEASURED, medians=False)
     return p.select("table_name", "column_name", "interest")
 
 
 def time_grains(spark: SparkSession, tables: str) -> DataFrame:
     """Readable time grain of each time column."""
-    p = _selected(spark, tables, {"shop_orders": ["order_ts"], "station_weather": ["day"],
-                                  "file_listing": ["modified"]})
+    p = tables_profile(spark, tables, TIMED, medians=False)
     return p.select("table_name", "column_name", "grain")
 
 
 def missing_value_codes(spark: SparkSession, tables: str) -> DataFrame:
     """Number columns that use a 999-like value for missing."""
-    p = _selected(spark, tables, {"shop_orders": ORDER_MEASURES, "station_weather": WEATHER_READINGS})
+    p = tables_profile(spark, tables, MEASURED)
     return p.select("table_name", "column_name", "code")
 
 
@@ -115,8 +116,6 @@ def ranked_correlations(spark: SparkSession, tables: str) -> DataFrame:
     rows = df.agg(F.count(F.lit(1)).alias("n"), F.array(*structs).alias("s"))
     out = rows.filter(F.col("n") >= 10).select(F.explode("s").alias("p")).select("p.*")
     out = out.withColumn("r", finite_pearson(F.col("r"))).filter(F.col("r").isNotNull())
-    from pyspark.sql import Window
-
     w = Window.orderBy(F.desc(F.abs("r")), F.asc("a"), F.asc("b"))
     return out.withColumn("rank", F.row_number().over(w).cast("int"))
 
@@ -209,15 +208,7 @@ def survey_typed_dates(spark: SparkSession, tables: str) -> DataFrame:
 
 def table_date_ranges(spark: SparkSession, tables: str) -> DataFrame:
     """Each table's date range from its time column with the most distinct values."""
-    frames = []
-    for t in ["shop_orders", "station_weather", "file_listing"]:
-        df = read_table(spark, tables, t)
-        cols = [f.name for f in df.schema.fields if type_family(f.dataType) == "temporal"]
-        if cols:
-            frames.append(profile.profile_counts(df, t, exact=True, columns=cols))
-    p = union_all(frames)
-    from pyspark.sql import Window
-
+    p = tables_profile(spark, tables, TIMED, medians=False)
     w = Window.partitionBy("table_name").orderBy(F.desc("distinct_count"), F.asc("column_name"))
     return (
         p.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1)
@@ -227,7 +218,7 @@ def table_date_ranges(spark: SparkSession, tables: str) -> DataFrame:
 
 def order_column_overview(spark: SparkSession, tables: str) -> DataFrame:
     """Reader's overview of the order columns: type, missing share, distinct, range, mean, kind."""
-    p = table_profile(spark, tables, "shop_orders")
+    p = table_profile(spark, tables, "shop_orders", medians=False)
     missing = F.round(F.try_divide((F.col("rows") - F.col("non_null")) * F.lit(100.0), F.col("rows")), 1)
     min_text = F.coalesce(F.col("min_text"), F.col("min_time").cast("string"), F.col("min_value").cast("string"))
     max_text = F.coalesce(F.col("max_text"), F.col("max_time").cast("string"), F.col("max_value").cast("string"))
@@ -240,7 +231,7 @@ def order_column_overview(spark: SparkSession, tables: str) -> DataFrame:
 
 def order_structure_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Profile of the order columns that reveals no data value: type, missing share, distinct count, role."""
-    p = profile.classify(profile.profile_counts(read_table(spark, tables, "shop_orders"), "shop_orders"))
+    p = profile.classify(profile.profile_counts(read_table(spark, tables, "shop_orders"), "shop_orders", medians=False))
     return settle(structure_only(p), "structure")  # only the masked profile is ever written
 
 

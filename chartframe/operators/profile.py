@@ -1,13 +1,14 @@
 """Column profiler: counts, ranges, spread, roles, grains and data-quality signals.
 
-The profile of a table is a DataFrame with one row per column. It is computed by
-a few aggregate jobs over the table, never by pulling rows to the driver:
-
-* :func:`column_stats` - one wide aggregate (count, min, max, mean, std, median)
-  turned into rows;
-* :func:`distinct_counts` - exact distinct counts of all columns in one job
-  (values unpivoted, de-duplicated map-side, counted per column), or
-  HyperLogLog estimates above the exact-count row limit;
+The profile of a table is a DataFrame with one row per column, also for tables without
+rows and whatever the number of columns. Columns are dealt to three passes by the kind of
+their values (whole numbers, fractions, text). Each pass turns its columns into rows
+(column, value) and aggregates them together, so a wide table needs no more aggregates
+than a narrow one:
+
+* :func:`profile_tables` - all figures of several tables at once;
+* :func:`distinct_counts` - exact distinct counts of all columns, or sketches
+  (:func:`approx_distinct_counts`) above the exact-count row limit;
 * rule functions (:func:`classify`, :func:`grain`, :func:`interest`,
   :func:`missing_code`) that are plain column expressions over the profile, so
   they run on any number of profiled tables at once.
@@ -18,7 +19,8 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,170 +32,174 @@ from chartframe.functions.rules import (
     TOP_VALUES,
     YEAR_NAME,
 )
-from chartframe.operators.columns import col, is_integer_type, type_family
-from chartframe.session import spread
+from chartframe.operators.columns import col, is_integer_type, quoted, type_family
+from chartframe.operators.quantiles import exact_median
+from chartframe.session import settle, spread
 
 # Median sketch accuracy: rank error about 1 / 10,000 of the group size.
 MEDIAN_SKETCH_ACCURACY = 10_000
 # Relative standard deviation of the distinct-count sketch.
 DISTINCT_SKETCH_RSD = 0.01
 
-STATS_SCHEMA = (
-    "column_name string, position int, data_type string, family string, integer boolean, "
-    "rows bigint, non_null bigint, nan_count bigint, min_value double, max_value double, "
-    "mean double, std double, median double, median_no_nan double, "
-    "min_time timestamp_ntz, max_time timestamp_ntz, min_text string, max_text string"
-)
-
-
-def _null(t: str) -> Column:
-    return F.lit(None).cast(t)
-
-
-def _cell(field: T.StructField, position: int) -> Column:
-    """One column's value in the shared unpivot shape (typed slots per family)."""
-    fam = type_family(field.dataType)
-    c = col(field.name)
-    return F.struct(
-        F.lit(field.name).alias("column_name"),
-        F.lit(position).alias("position"),
-        F.lit(field.dataType.simpleString()).alias("data_type"),
-        F.lit(fam).alias("family"),
-        F.lit(is_integer_type(field.dataType)).alias("integer"),
-        (c.cast("double") if fam == "numeric" else _null("double")).alias("d"),
-        (c.cast("timestamp_ntz") if fam == "temporal" else _null("timestamp_ntz")).alias("t"),
-        (c.cast("string") if fam == "string" else _null("string")).alias("s"),
-        c.isNotNull().alias("nn"),
-    )
+EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
-def _cells(df: DataFrame, columns: Sequence[str] | None) -> DataFrame:
-    fields = [f for f in df.schema.fields if columns is None or f.name in columns]
-    positions = {f.name: i + 1 for i, f in enumerate(df.schema.fields)}
-    return spread(df).select(F.explode(F.array(*[_cell(f, positions[f.name]) for f in fields])).alias("c")).select("c.*")
-
-
-def _stats_of(cells: DataFrame, keys: Sequence[str], exact_median: bool) -> DataFrame:
-    d = F.col("d")
-    no_nan = F.when(~F.isnan(d), d)
-    if exact_median:
-        med, med_nn = F.median(d), F.median(no_nan)
-    else:
-        med = F.percentile_approx(d, 0.5, MEDIAN_SKETCH_ACCURACY)
-        med_nn = F.percentile_approx(no_nan, 0.5, MEDIAN_SKETCH_ACCURACY)
-    return cells.groupBy(*keys, "column_name", "position", "data_type", "family", "integer").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if("nn").alias("non_null"),
-        F.count_if(F.isnan(d)).alias("nan_count"),
-        F.min(d).alias("min_value"), F.max(d).alias("max_value"),
-        F.avg(d).alias("mean"), F.stddev_samp(d).alias("std"),
-        med.cast("double").alias("median"), med_nn.cast("double").alias("median_no_nan"),
-        F.min("t").alias("min_time"), F.max("t").alias("max_time"),
-        F.min("s").alias("min_text"), F.max("s").alias("max_text"),
-    )
-
+def _kind(dt: T.DataType) -> str:
+    """The pass of a column: ``whole`` (times and booleans too), ``fraction`` or ``text``."""
+    family = type_family(dt)
+    if is_integer_type(dt) or family in ("temporal", "boolean"):
+        return "whole"
+    return "fraction" if family == "numeric" else "text"
 
-def column_stats(df: DataFrame, columns: Sequence[str] | None = None, exact_median: bool = True) -> DataFrame:
-    """One row per column: type, counts, numeric range / mean / std / median, time and text range.
-
-    The table is unpivoted to (column, value) and aggregated per column in one job:
-    a handful of aggregates instead of a few hundred side by side, and every column's
-    partial aggregate is combined map-side. ``exact_median=False`` uses a bounded-
-    memory quantile sketch instead of the exact median.
-    """
-    stats = _stats_of(_cells(df, columns), [], exact_median)
-    return stats.select(*[c.split(" ")[0] for c in STATS_SCHEMA.split(", ")])
 
-
-def _text_value(field: T.StructField) -> Column:
-    """A column's value as exact text for distinct counting (-0.0 = 0.0, one NaN)."""
-    c = col(field.name)
-    dt = field.dataType
-    if isinstance(dt, (T.FloatType, T.DoubleType)):
-        return zero_normalized(c).cast("string")
+def _value(field: T.StructField) -> Column:
+    """A column's value in the type of its pass; different values stay different."""
+    c, dt = col(field.name), field.dataType
+    if type_family(dt) == "temporal":
+        # microseconds keep every time; zones play no part
+        name = quoted(field.name)
+        return F.expr(f"timestampdiff(MICROSECOND, {EPOCH}, CAST({name} AS TIMESTAMP_NTZ))")
+    if _kind(dt) == "whole":
+        return c.cast("long")
+    if _kind(dt) == "fraction":
+        return zero_normalized(c)
     if isinstance(dt, T.BinaryType):
         return F.base64(c)
-    if isinstance(dt, (T.ArrayType, T.MapType, T.StructType)):
-        return F.to_json(c)
-    return c.cast("string")
-
-
-def _value_pairs(df: DataFrame, columns: Sequence[str] | None) -> DataFrame:
-    fields = [f for f in df.schema.fields if columns is None or f.name in columns]
-    pairs = F.array(*[
-        F.struct(F.lit(f.name).alias("column_name"), _text_value(f).alias("v")) for f in fields
-    ])
-    return spread(df).select(F.explode(pairs).alias("p")).select("p.*")
-
-
-def distinct_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Exact distinct non-null values per column, all columns in one job.
-
-    Values are unpivoted to (column, value) and de-duplicated; Spark removes
-    repeats map-side before the shuffle, so hot values are combined early.
-    Columns without a non-null value give 0.
+    return F.to_json(c) if isinstance(dt, (T.ArrayType, T.MapType, T.StructType)) else c.cast("string")
+
+
+Columns = Sequence[str] | Mapping[str, Sequence[str]] | None
+
+
+def _fields(frames: Mapping[str, DataFrame], columns: Columns) -> dict[str, list[tuple[int, T.StructField]]]:
+    """The chosen columns of each table with their positions; ``columns`` are names for all tables or for each."""
+    wanted = columns if isinstance(columns, Mapping) else dict.fromkeys(frames, columns)
+    return {
+        name: [(i + 1, f) for i, f in enumerate(df.schema.fields) if wanted[name] is None or f.name in wanted[name]]
+        for name, df in frames.items()
+    }
+
+
+def _described(spark: SparkSession, fields: dict[str, list[tuple[int, T.StructField]]]) -> DataFrame:
+    """What the schemas say: one row per table and column."""
+    rows = [
+        (name, i, f.name, f.dataType.simpleString(), type_family(f.dataType), is_integer_type(f.dataType))
+        for name, found in fields.items() for i, f in found
+    ]
+    names = ["table_name", "position", "column_name", "data_type", "family", "integer"]
+    # as an Arrow table the few rows become part of the plan
+    return spark.createDataFrame(pa.table([list(c) for c in zip(*rows, strict=True)], names))
+
+
+def _cells(frames: Mapping[str, DataFrame], columns: Columns) -> tuple[dict[str, DataFrame], DataFrame]:
+    """For each kind of values (table_name, position, measured, value) of every row and column,
+    and what the schemas say about the columns."""
+    fields = _fields(frames, columns)
+    found: dict[str, list[DataFrame]] = {}
+    for name, df in frames.items():
+        ready = spread(df)
+        for kind in ("whole", "fraction", "text"):
+            cells = [
+                F.struct(F.lit(i).alias("position"), F.lit(type_family(f.dataType) == "numeric").alias("measured"), _value(f).alias("value"))
+                for i, f in fields[name] if _kind(f.dataType) == kind
+            ]
+            if cells:
+                found.setdefault(kind, []).append(ready.select(F.lit(name).alias("table_name"), F.inline(F.array(*cells))))
+    described = _described(next(iter(frames.values())).sparkSession, fields)
+    return {kind: reduce(lambda a, b: a.unionByName(b), parts) for kind, parts in found.items()}, described
+
+
+COLUMN = ["table_name", "position"]
+
+
+def _figures(cells: DataFrame, kind: str, exact: bool, medians: bool) -> DataFrame:
+    """Counts, distinct count, range, mean, spread and medians of each column of one kind."""
+    value = F.col("value")
+    x = value.cast("double") if kind != "text" else F.lit(None).cast("double")
+    no_nan = F.when(~F.isnan(x), x)
+    whole, text = (value if kind == k else F.lit(None).cast(t) for k, t in (("whole", "long"), ("text", "string")))
+    aggregates = [
+        F.count(F.lit(1)).alias("rows"), F.count(value).alias("non_null"), F.count_if(F.isnan(x)).alias("nan_count"),
+        F.min(x).alias("min_value"), F.max(x).alias("max_value"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"),
+        F.min(whole).alias("first"), F.max(whole).alias("last"), F.min(text).alias("min_text"), F.max(text).alias("max_text"),
+    ]
+    medians = medians and kind != "text"
+    if not exact:
+        aggregates.append(F.least(F.approx_count_distinct(value, DISTINCT_SKETCH_RSD), F.count(value)).alias("distinct_count"))
+        if medians:
+            aggregates += [F.percentile_approx(c, 0.5, MEDIAN_SKETCH_ACCURACY).alias(n) for n, c in (("median", x), ("median_no_nan", no_nan))]
+        return cells.groupBy(*COLUMN).agg(*aggregates)
+    found = cells.groupBy(*COLUMN).agg(*aggregates)
+    if not medians:
+        counts = cells.select(*COLUMN, "value").distinct()
+        return found.join(counts.groupBy(*COLUMN).agg(F.count("value").alias("distinct_count")), COLUMN)
+    counts = settle(cells.where(value.isNotNull()).groupBy(*COLUMN, "measured", "value").agg(F.count(F.lit(1)).alias("n")), "value-counts")
+    distinct = counts.groupBy(*COLUMN).agg(F.count(F.lit(1)).alias("distinct_count"))
+    # NaN is above every number in one median and left out of the other
+    both = counts.where("measured").select("*", F.explode(F.array(F.lit(True), F.lit(False))).alias("nan")).where(F.col("nan") | ~F.isnan(x))
+    middle = exact_median(both, [*COLUMN, "nan"], x, F.col("n")).groupBy(*COLUMN).agg(
+        F.max(F.when(F.col("nan"), F.col("median"))).alias("median"), F.max(F.when(~F.col("nan"), F.col("median"))).alias("median_no_nan"))
+    return found.join(distinct, COLUMN, "left").join(middle, COLUMN, "left")
+
+
+def profile_tables(frames: Mapping[str, DataFrame], exact: bool = True, columns: Columns = None,
+                   medians: bool = True) -> DataFrame:
+    """One row per table and column: type, counts, exact distinct count, range, mean, spread, median.
+
+    ``columns`` names the columns to profile, for all tables or for each (default: all).
+    ``exact=False`` takes distinct counts and medians from sketches (``about`` is true);
+    ``medians=False`` leaves the medians null. Many small tables cost as many jobs as one.
     """
-    return (
-        _value_pairs(df, columns).distinct()
-        .groupBy("column_name").agg(F.count("v").alias("distinct_count"))
-    )
+    cells, described = _cells(frames, columns)
+    found = [_figures(part, kind, exact, medians) for kind, part in cells.items()]
+    figures = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), found)
+    for name in ("median", "median_no_nan"):
+        if name not in figures.columns:
+            figures = figures.withColumn(name, F.lit(None).cast("double"))
+    numeric, temporal = F.col("family") == "numeric", F.col("family") == "temporal"
+    time = lambda c: F.when(temporal, F.expr(f"timestampadd(MICROSECOND, {c}, {EPOCH})"))
+    count = lambda c: F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+    return described.join(figures, COLUMN, "left").select(
+        "table_name", "column_name", F.col("position").cast("int").alias("position"), "data_type", "family", "integer",
+        *[count(c) for c in ("rows", "non_null", "nan_count", "distinct_count")],
+        *[F.when(numeric, F.col(c)).alias(c) for c in ("min_value", "max_value", "mean", "std", "median", "median_no_nan")],
+        time("first").alias("min_time"), time("last").alias("max_time"),
+        *[F.when(F.col("family") == "string", F.col(c)).alias(c) for c in ("min_text", "max_text")],
+        F.lit(not exact).alias("about"),
+    ).withColumn("null_pct", null_pct(F.col("rows"), F.col("non_null")))
+
+
+def profile_counts(df: DataFrame, table_name: str, exact: bool = True, columns: Sequence[str] | None = None,
+                   medians: bool = True) -> DataFrame:
+    """:func:`profile_tables` of one table."""
+    return profile_tables({table_name: df}, exact, columns, medians)
+
+
+def _per_column(df: DataFrame, columns: Sequence[str] | None, name: str, count) -> DataFrame:
+    """(column_name, <name>) from one aggregate of each pass; 0 for columns without a value."""
+    cells, described = _cells({"": df}, columns)
+    counts = reduce(lambda a, b: a.unionByName(b), map(count, cells.values()))
+    return described.join(counts, COLUMN, "left").select("column_name", F.coalesce("found", F.lit(0)).cast("bigint").alias(name))
 
 
-def profile_tables(frames: Mapping[str, DataFrame]) -> DataFrame:
-    """Exact profile counts of several tables at once: one stats job and one distinct job.
+def distinct_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Exact distinct non-null values per column: (column_name, distinct_count).
 
-    Each table is unpivoted on its own (its columns and types), the unpivoted rows
-    of all tables are stacked, and the aggregates are keyed by (table, column). Many
-    small datasets then cost two jobs instead of two per dataset.
+    Spark removes repeats map-side before the shuffle, so hot values are combined early.
+    -0.0 and 0.0 are one value, and so are all NaN.
     """
-    stat_cells = [_cells(df, None).withColumn("table_name", F.lit(name)) for name, df in frames.items()]
-    pair_cells = [_value_pairs(df, None).withColumn("table_name", F.lit(name)) for name, df in frames.items()]
-    stats = _stats_of(reduce(lambda a, b: a.unionByName(b), stat_cells), ["table_name"], True)
-    dist = (
-        reduce(lambda a, b: a.unionByName(b), pair_cells).distinct()
-        .groupBy("table_name", "column_name").agg(F.count("v").alias("distinct_count"))
-    )
-    return (
-        stats.join(dist, ["table_name", "column_name"])
-        .withColumn("about", F.lit(False))
-        .withColumn("null_pct", null_pct(F.col("rows"), F.col("non_null")))
-    )
+    return _per_column(df, columns, "distinct_count", lambda cells: cells.select(*COLUMN, "value").distinct().groupBy(*COLUMN).agg(F.count("value").alias("found")))
 
 
 def approx_distinct_counts(df: DataFrame, columns: Sequence[str] | None = None,
                            rsd: float = DISTINCT_SKETCH_RSD) -> DataFrame:
-    """HyperLogLog estimates per column, never above the non-null count; one job.
+    """HyperLogLog estimates per column, never above the non-null count: (column_name, estimate).
 
-    Values are unpivoted and sketched per column, so the plan holds one sketch per
-    column and partition whatever the width. -0.0 and 0.0 hash as one value and all
-    NaN as one, so the estimate depends only on the set of values.
+    Equal values hash alike (-0.0 and 0.0, all NaN), so the estimate depends only on the
+    set of values.
     """
-    fields = [f for f in df.schema.fields if columns is None or f.name in columns]
-    pairs = F.array(*[F.struct(F.lit(f.name).alias("column_name"), _text_value(f).alias("v")) for f in fields])
-    return (
-        spread(df).select(F.explode(pairs).alias("p")).select("p.*")
-        .groupBy("column_name")
-        .agg(F.least(F.approx_count_distinct("v", rsd), F.count("v")).cast("bigint").alias("estimate"))
-    )
-
-
-def profile_counts(df: DataFrame, table_name: str, exact: bool = True,
-                   columns: Sequence[str] | None = None) -> DataFrame:
-    """Column stats joined with distinct counts, plus ``about`` (estimated counts).
-
-    ``exact=False`` estimates distinct counts and medians from sketches.
-    """
-    stats = column_stats(df, columns, exact_median=exact)
-    if exact:
-        dist = distinct_counts(df, columns)
-    else:
-        dist = approx_distinct_counts(df, columns).withColumnRenamed("estimate", "distinct_count")
-    return (
-        stats.join(dist, on="column_name")
-        .withColumn("table_name", F.lit(table_name))
-        .withColumn("about", F.lit(not exact))
-        .withColumn("null_pct", null_pct(F.col("rows"), F.col("non_null")))
-    )
+    sketch = F.least(F.approx_count_distinct("value", rsd), F.count("value")).alias("found")
+    return _per_column(df, columns, "estimate", lambda cells: cells.groupBy(*COLUMN).agg(sketch))
 
 
 def null_pct(rows: Column, non_null: Column) -> Column:

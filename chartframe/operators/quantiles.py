@@ -1,100 +1,77 @@
-"""Exact grouped medians by distributed rank selection.
+"""Exact grouped medians with bounded memory.
 
-Spark's ``median`` / ``percentile`` keep every distinct value of a group in one
-aggregation buffer; a group holding a third of a very large table would then sit in
-one task's memory. This operator finds the middle values by rank instead:
-
-1. sort (group, value) with range partitioning - the sampled range bounds split a
-   hot group over many partitions;
-2. count rows per (partition, group) - a table of at most partitions x groups rows;
-3. a group's rank offset in each partition is the sum of its counts in earlier
-   partitions; a row's rank is that offset plus its position in the partition;
-4. keep the rows at ranks floor((n + 1) / 2) and ceil((n + 1) / 2) and average them.
-
-The sorted table is written to the shared folder once, so the counts and the
-selection read the same rows even when an executor is lost in between.
+Spark's ``median`` keeps every distinct value of a group in one buffer; a group that holds
+a third of a very large table would then sit in one task's memory. Here equal values are
+counted first, with partial counts before the shuffle. The middle is then narrowed down in
+three steps that each look at one digit of the remaining values: a coarse logarithm, the
+value in single precision, the value itself. Every step adds up counts per digit and goes
+on with the digits that hold the middle, so no task reads a whole group.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartframe.session import settle
 
+#: Parts of a doubling of the value that the first step tells apart.
+STEPS_PER_DOUBLING = 256
+
+
+def _coarse(x: Column) -> Column:
+    """A whole number that never falls as ``x`` grows, for about a million ranges; NaN comes last."""
+    size = F.floor(F.least(F.log2(F.abs(x)), F.lit(1025.0)) * STEPS_PER_DOUBLING) + 1100 * STEPS_PER_DOUBLING
+    return F.when(F.isnan(x), F.lit(1 << 30)).when(x == 0, F.lit(0)).otherwise(F.signum(x) * size).cast("long")
+
 
-def exact_median(df: DataFrame, keys: Sequence[str], value: Column, partitions: int | None = None) -> DataFrame:
+def exact_median(df: DataFrame, keys: Sequence[str], value: Column, times: Column | None = None) -> DataFrame:
     """(keys..., n, median): exact median of the non-null values per group.
 
-    The median of an even count is the mean of the two middle values. Groups whose
-    values are all null are absent (join to the keys to report them as null).
+    The median of an even count is the mean of the two middle values; NaN is above every
+    number. ``times`` says how often a row counts (once by default). Groups whose values are
+    all null are absent (join to the keys to report them as null).
     """
-    spark = df.sparkSession
-    keys = list(keys)
-    n_parts = partitions or max(spark.sparkContext.defaultParallelism, int(spark.conf.get(
-        "spark.sql.shuffle.partitions", "200")))
-    vals = df.select(*[F.col(k) for k in keys], value.cast("double").alias("_x")).filter(F.col("_x").isNotNull())
-    # the row id breaks ties, so even one value repeated over a third of the table is
-    # split between range partitions
-    vals = vals.withColumn("_tie", F.monotonically_increasing_id())
-    ordered = (
-        vals.repartitionByRange(n_parts, *keys, "_x", "_tie")
-        .sortWithinPartitions(*keys, "_x", "_tie")
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_id", F.monotonically_increasing_id())
-    )
-    # written once to the shared folder: the counts and the selection below read the
-    # same rows, and ranks rest on the stored partition and row ids, not on placement
-    ordered = settle(ordered, "median-ranks")
-    blocks = ordered.groupBy("_pid", *keys).agg(F.count(F.lit(1)).alias("_c"), F.min("_id").alias("_first"))
-    w = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = (
-        blocks.withColumn("_offset", F.coalesce(F.sum("_c").over(w), F.lit(0)))
-        .withColumn("_n", F.sum("_c").over(Window.partitionBy(*keys)))
-    )
-    targets = blocks.select(
-        "_pid", *keys, "_offset", "_first", "_n",
-        F.floor((F.col("_n") + 1) / 2).alias("_lo_rank"), F.ceil((F.col("_n") + 1) / 2).alias("_hi_rank"),
-    )
-    t = targets.select(*[F.col(c).alias(f"_t{c}") for c in targets.columns])
-    cond = [ordered["_pid"] == t["_t_pid"]] + [ordered[k].eqNullSafe(t[f"_t{k}"]) for k in keys]
-    ranked = ordered.join(t, cond).withColumn(
-        "_rank", F.col("_t_offset") + F.col("_id") - F.col("_t_first") + 1)
-    middle = ranked.filter((F.col("_rank") == F.col("_t_lo_rank")) | (F.col("_rank") == F.col("_t_hi_rank")))
-    return middle.groupBy(*keys).agg(
-        F.first("_t_n").alias("n"),
-        (F.sum(F.when(F.col("_rank") == F.col("_t_lo_rank"), F.col("_x"))) / 2
-         + F.sum(F.when(F.col("_rank") == F.col("_t_hi_rank"), F.col("_x"))) / 2).alias("median"),
-    )
+    x = value.cast("double")
+    named = df.select(F.struct(F.lit(0).alias("_"), *[F.col(k) for k in keys]).alias("key"), x.alias("x"),
+                      (F.lit(1) if times is None else times).alias("n"))
+    # written once: all three steps read the counts, not the table
+    counts = settle(named.where(F.col("x").isNotNull()).groupBy("key", "x").agg(F.sum("n").alias("n")), "value-counts")
+    digits = {"coarse": _coarse(F.col("x")), "single": F.col("x").cast("float"), "x": F.col("x")}
+    counts = counts.select("key", "n", *[c.alias(name) for name, c in digits.items()])
+    rest, known = counts, ["key"]
+    for digit in digits:
+        known.append(digit)
+        group = Window.partitionBy(*known[:-1])
+        sums = rest.groupBy(*known, *(c for c in rest.columns if c in ("before", "total"))).agg(F.sum("n").alias("n"))
+        if digit == "coarse":
+            sums = sums.withColumn("total", F.sum("n").over(group)).withColumn("before", F.lit(0))
+        upto = F.col("before") + F.sum("n").over(group.orderBy(digit))
+        sums = sums.withColumn("upto", upto).withColumn("before", F.col("upto") - F.col("n"))
+        # the middle ranks, equal if the count is odd
+        holds = [(F.col("before") < rank) & (rank <= F.col("upto")) for rank in (F.expr("(total + 1) div 2"), F.expr("(total + 2) div 2"))]
+        middle = sums.where(holds[0] | holds[1])
+        if digit != "x":
+            rest = counts.join(middle.select(*known, "before", "total"), known)
+    halves = [F.sum(F.when(held, F.col("x") / 2)) for held in holds]
+    found = middle.groupBy("key").agg(F.first("total").alias("n"), (halves[0] + halves[1]).alias("median"))
+    return found.select(*[F.col("key")[k].alias(k) for k in keys], "n", "median")
 
 
-def grouped_aggregates(df: DataFrame, keys: Sequence[Column], aggs: dict[str, Column],
-                       medians: dict[str, Column], exact_limit: int, finish=None,
-                       largest_group: DataFrame | None = None) -> DataFrame:
-    """Aggregates per key plus exact medians, choosing the median method by table size.
+def grouped_aggregates(df: DataFrame, keys: Sequence[Column], aggs: Mapping[str, Column],
+                       medians: Mapping[str, Column], finish=lambda c: c) -> DataFrame:
+    """Aggregates per key (``_k0``, ``_k1``, ...) plus exact medians, null keys included.
 
-    Up to ``exact_limit`` rows the medians are ordinary aggregates in the same pass
-    (their buffers are bounded by the table size); above it each median comes from
-    :func:`exact_median` and is joined back on the keys (null keys included).
     ``finish`` maps a raw median column to the reported one (for rounding).
-    ``largest_group`` is a table at least as large as any group (default ``df``);
-    for an explicitly expanded cube it is the table before expansion.
     """
-    finish = finish or (lambda c: c)
     names = [f"_k{i}" for i in range(len(keys))]
     keyed = df.select(*[k.alias(n) for k, n in zip(keys, names)], *[c.alias(f"_m_{m}") for m, c in medians.items()],
                       *df.columns)
-    if (largest_group if largest_group is not None else df).count() <= exact_limit:
-        out = keyed.groupBy(*names).agg(
-            *[a.alias(n) for n, a in aggs.items()],
-            *[finish(F.median(F.col(f"_m_{m}"))).alias(m) for m in medians])
-    else:
-        out = keyed.groupBy(*names).agg(*[a.alias(n) for n, a in aggs.items()])
-        for m in medians:
-            med = exact_median(keyed, names, F.col(f"_m_{m}"))
-            med = med.select(*[F.col(n).alias(f"_j{n}") for n in names], finish(F.col("median")).alias(m))
-            cond = [out[n].eqNullSafe(med[f"_j{n}"]) for n in names]
-            out = out.join(med, cond, "left").drop(*[f"_j{n}" for n in names])
+    out = keyed.groupBy(*names).agg(*[a.alias(n) for n, a in aggs.items()])
+    for m in medians:
+        found = exact_median(keyed, names, F.col(f"_m_{m}"))
+        found = found.select(*[F.col(n).alias(f"_j{n}") for n in names], finish(F.col("median")).alias(m))
+        out = out.join(found, [F.col(n).eqNullSafe(F.col(f"_j{n}")) for n in names], "left").drop(*[f"_j{n}" for n in names])
     return out
