@@ -35,7 +35,11 @@ def tables_profile(spark: SparkSession, tables: str, columns=None, medians=True)
     ``columns`` has the names of each table's columns to profile, or None for all of them.
     """
     columns = columns or dict.fromkeys(PROFILED_TABLES)
-    frames = {n: read_table(spark, tables, n) for n in columns}
+    return frames_profile({n: read_table(spark, tables, n) for n in columns}, columns, medians)
+
+
+def frames_profile(frames: dict[str, DataFrame], columns=None, medians=True) -> DataFrame:
+    """Profiles with role, grain, interest and missing code, written once."""
     p = profile.profile_tables(frames, columns=columns, medians=medians)
     return settle(profile.missing_code(profile.interest(profile.grain(profile.classify(p)))))
 
