@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from chartframe.operators import text_kinds
 from chartframe.plans.dashboard import build_dashboard
+from chartframe.plans.page import build_page
 from chartframe.plans.views import run_views, write_manifest
 from chartframe.session import new_work_dir, read_table
 
@@ -103,6 +104,22 @@ def whole_dashboard(spark: SparkSession, tables: str) -> DataFrame:
         "dataset", "view_id", "kind", "status", "row_count", "truncated", "facts", "reason")
 
 
+WEB_VIEWS = [
+    {"id": "v1", "kind": "line", "x": "order_ts", "grain": "month", "column": "amount"},
+    {"id": "v2", "kind": "bar", "x": "product", "column": "amount", "limit": 15,
+     "filters": [{"column": "quantity", "op": ">=", "value": 2}]},
+    {"id": "v3", "kind": "hist", "x": "unit_price", "bins": 30,
+     "filters": [{"column": "region", "op": "not_in", "values": ["North", "South"]}]},
+]
+
+
+def web_order_manifest(spark: SparkSession, tables: str) -> DataFrame:
+    """A page over the web orders, with each view's filters, kept rows and facts, and the file inventory."""
+    page = [{"column": "channel", "op": "=", "value": "web"}]
+    orders, listing = read_table(spark, tables, "shop_orders"), read_table(spark, tables, "file_listing")
+    return build_page(orders, WEB_VIEWS, page, listing, new_work_dir(spark, "web-page"))
+
+
 def safe_order_export(spark: SparkSession, tables: str) -> DataFrame:
     """Order rows exported to a spreadsheet-safe CSV file, as written."""
     from chartframe.sinks.export import write_safe_csv

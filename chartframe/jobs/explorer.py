@@ -12,9 +12,10 @@ from chartframe.jobs.sqltext import key, month, rounded
 from chartframe.operators import cube as cubes
 from chartframe.functions.rules import CUBE_CELL_LIMIT
 from chartframe.operators.measures import measure
-from chartframe.operators.quantiles import grouped_aggregates
-from chartframe.session import new_work_dir, settle
+from chartframe.operators.quantiles import exact_median, grouped_aggregates
+from chartframe.session import new_work_dir, read_table, settle
 from chartframe.sinks.files import refuse_existing, write_parquet
+from chartframe.sources.json_lines import parse_events
 
 
 def _month_key(c: str = "order_ts"):
@@ -181,6 +182,24 @@ def orders_explorer_cube(spark: SparkSession, tables: str) -> DataFrame:
     return write_explorer_cube(df, keys, measures, new_work_dir(spark, "explorer-cube"))
 
 
+def request_explorer(spark: SparkSession, tables: str) -> DataFrame:
+    """Explorer of the JSON-lines logs: requests, distinct users and median response time per
+    month, country, device and page and per pair of these, written beside the withheld groupings."""
+    events, _ = parse_events(read_table(spark, tables, "event_lines"))
+    dims = [time_bucket(F.col("at"), "month"), F.col("user_country"), F.col("user_device"), F.col("page_path")]
+    # parsed once; equal requests are counted together, so the groupings multiply few rows
+    counted = settle(events.groupBy(*[dim_key(d).alias(f"d{i}") for i, d in enumerate(dims)], "user_id", "ms").agg(
+        F.count(F.lit(1)).alias("n")), "requests")
+    keys = [F.col(f"d{i}") for i in range(len(dims))]
+    out = new_work_dir(spark, "request-explorer")
+    rows = write_explorer_cube(counted, keys, {"m0": F.sum("n"), "m1": F.count_distinct("user_id")}, out)
+    medians = exact_median(cubes.expand_groupings(counted, keys), ["grouping", "k0", "k1"], F.col("ms"), F.col("n"))
+    medians = medians.select(*[F.col(c).alias(f"of_{c}") for c in ("grouping", "k0", "k1")], F.col("median").alias("m2"))
+    same = [F.col(c).eqNullSafe(F.col(f"of_{c}")) for c in ("grouping", "k0", "k1")]
+    rows.join(medians, same, "left").select("grouping", "k0", "k1", "m0", "m1", "m2").write.parquet(f"{out}/requests")
+    return spark.read.parquet(f"{out}/requests")
+
+
 def explorer_page(spark: SparkSession, tables: str) -> DataFrame:
     """Cube the orders once, then serve three slices of it from the same cube rows.
 
