@@ -6,6 +6,7 @@ with whole-number ids and short digests, so that results are easy to compare.
 
 from __future__ import annotations
 
+import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,9 +59,16 @@ def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
     return vector_search.top_k(read_table(spark, tables, "embeddings"), F.col("vec_id") % 50 == 0, 5)
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """Documents packed into sequences of 1,024 tokens of the byte-level vocabulary."""
+    with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as file:
+        special = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+    return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.tiktoken"), special=special)
+
+
 def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
     """All documents packed into sequences of 1,024 tokens."""
-    return packing.pack_documents(read_table(spark, tables, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
+    return packed(read_table(spark, tables, "documents"))
 
 
 def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:

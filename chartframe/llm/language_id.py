@@ -142,18 +142,26 @@ def train(windows: np.ndarray, language: np.ndarray, languages: int, steps: int
     return model
 
 
-def cut_windows(texts: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray]:
-    """All bytes of some texts in windows (places x windows), and each text's number of windows."""
-    lengths = np.fromiter(map(len, texts), np.int64, len(texts))
-    counts = -(-lengths // size)
-    ends = np.cumsum(lengths)
-    first = np.cumsum(counts) - counts
-    start = np.repeat(ends - lengths, counts) + size * (np.arange(counts.sum()) - np.repeat(first, counts))
-    at = start + np.arange(size)[:, None]
-    joined = np.frombuffer(b"".join(texts) + bytes(1), np.uint8)
-    windows = joined[np.minimum(at, len(joined) - 1)].astype(np.int16)
-    windows[at >= np.repeat(ends, counts)] = GAP
-    return windows, counts
+class Windows:
+    """All bytes of some texts, cut into windows of ``size`` bytes; ``counts`` has each text's number of windows."""
+
+    def __init__(self, texts: list[bytes], size: int) -> None:
+        lengths = np.fromiter(map(len, texts), np.int64, len(texts))
+        self.counts, ends = -(-lengths // size), np.cumsum(lengths)
+        first = np.cumsum(self.counts) - self.counts
+        self._ends = np.repeat(ends, self.counts)
+        self._starts = np.repeat(ends - lengths - size * first, self.counts) + size * np.arange(len(self._ends))
+        self._bytes, self._places = np.frombuffer(b"".join(texts), np.uint8), np.arange(size)[:, None]
+
+    def __len__(self) -> int:
+        return len(self._starts)
+
+    def __getitem__(self, part: slice) -> np.ndarray:
+        """Some of the windows as places x windows, with gaps after a text's end."""
+        at = self._starts[part] + self._places
+        windows = np.take(self._bytes, at, mode="clip").astype(np.int16)
+        windows[at >= self._ends[part]] = GAP
+        return windows
 
 
 @dataclass
@@ -166,17 +174,17 @@ class LanguageModel:
     def chances(self, texts: list[bytes]) -> np.ndarray:
         """Probability of each language for each text; equal for texts without bytes."""
         found = np.full((len(texts), len(self.languages)), 1.0 / len(self.languages))
-        windows, counts = cut_windows([t.lower() for t in texts], LONG)
-        sums = np.empty((len(self.languages), windows.shape[1]))
-        for at in range(0, windows.shape[1], SIDE):
-            part = windows[:, at : at + SIDE]
+        windows = Windows([t.lower() for t in texts], LONG)
+        sums = np.empty((len(self.languages), len(windows)))
+        for at in range(0, len(windows), SIDE):
+            part = windows[at : at + SIDE]
             chance = label_places(self.network, part)
             if (part[-1] == GAP).any():
                 chance *= (part != GAP)[:, None, :]
             sums[:, at : at + SIDE] = chance.sum(0)
-        some = np.flatnonzero(counts)
+        some = np.flatnonzero(windows.counts)
         if len(some):
-            by_text = np.add.reduceat(sums, (np.cumsum(counts) - counts)[some], axis=1)
+            by_text = np.add.reduceat(sums, (np.cumsum(windows.counts) - windows.counts)[some], axis=1)
             found[some] = (by_text / by_text.sum(0)).T
         return found
 
@@ -204,7 +212,7 @@ def learn(docs: DataFrame, usable: Column, sample: int = SAMPLE) -> LanguageMode
     rows = picked.withColumn("rank", rank).where(F.col("rank") <= sample).select("lang", "window").toArrow()
     languages = sorted(counts)
     number = {name: i for i, name in enumerate(languages)}
-    windows, _ = cut_windows([w.lower() for w in rows["window"].to_pylist()], SHORT)
+    windows = Windows([w.lower() for w in rows["window"].to_pylist()], SHORT)[:]
     return LanguageModel(languages, train(windows, np.array([number[k] for k in rows["lang"].to_pylist()]), len(languages)))
 
 

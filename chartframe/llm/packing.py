@@ -37,14 +37,14 @@ TYPES = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(),
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def open_tokenizer(ranks: str) -> tiktoken.Encoding:
-    """The tokenizer of a rank file's content; names of special tokens in a text are ordinary text."""
+def open_tokenizer(ranks: str, special: dict[str, int] | None = None) -> tiktoken.Encoding:
+    """The tokenizer of a rank file's content and of ``special`` tokens by their names."""
     pairs = (line.split() for line in ranks.splitlines() if line)
     known = {base64.b64decode(token): int(rank) for token, rank in pairs}
-    return tiktoken.Encoding("packing", pat_str=PATTERN, mergeable_ranks=known, special_tokens={})
+    return tiktoken.Encoding("packing", pat_str=PATTERN, mergeable_ranks=known, special_tokens=special or {})
 
 
-def pieces(docs: DataFrame, tokenizer: str, room: int, end_id: int) -> DataFrame:
+def pieces(docs: DataFrame, tokenizer: str, room: int, end_id: int, special: dict[str, int] | None = None) -> DataFrame:
     """Tokenize whole texts and cut those longer than ``room`` tokens.
 
     The pieces of a cut document are ``room`` tokens long, but the first may be shorter.
@@ -56,7 +56,11 @@ def pieces(docs: DataFrame, tokenizer: str, room: int, end_id: int) -> DataFrame
         model = file.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = open_tokenizer(model).encode_ordinary
+        opened, names = open_tokenizer(model, special), tuple(special or ())
+
+        def encode(text: str) -> list[int]:
+            return opened.encode(text, allowed_special="all") if any(n in text for n in names) else opened.encode_ordinary(text)
+
         chunk, places = TaskContext.get().partitionId(), Counter()
         for batch in batches:
             rows = []
@@ -196,17 +200,19 @@ def _slots(patterns: Patterns, room: int) -> dict[str, np.ndarray]:
     return dict(zip(("length", "rank", "each", "sequence", "offset"), columns, strict=True))
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, room: int = 1024, end_id: int = 2) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, room: int = 1024, end_id: int = 2,
+                   special: dict[str, int] | None = None) -> DataFrame:
     """Pack all documents into sequences of at most ``room`` tokens.
 
     ``tokenizer`` is the path of a byte-level vocabulary as a ``.tiktoken`` rank file; ``end_id`` follows each document's ids.
+    A text that spells a token of ``special`` (name and id) gets its id there.
     Returns ``doc_id, piece`` (from 0), ``start`` (the document's ids before the piece),
     ``length, ids_crc32`` (of the ids as little-endian 32-bit numbers), ``sequence_id`` and
     ``offset`` (place in the sequence, gapless from 0). Each input row is packed, repeated
     rows and null ids included; a null or empty text is its end id alone; an empty table
     gives an empty result; other columns are ignored.
     """
-    cut = settle(pieces(docs, tokenizer, room, end_id), "pieces")
+    cut = settle(pieces(docs, tokenizer, room, end_id, special), "pieces")
     per_chunk = cut.groupBy("length", "chunk").agg(F.count("*").alias("n"))
     counts = np.zeros(room + 1, np.int64)
     for row in per_chunk.groupBy("length").agg(F.sum("n").alias("n")).collect():

@@ -59,7 +59,8 @@ def lattice(words: DataFrame, table: PieceTable) -> DataFrame:
 def encode_words(counts: DataFrame, model: bytes) -> DataFrame:
     """``word, n, ids`` for a table of distinct words (``word, n``)."""
     table = PieceTable(model)
-    words = counts.withColumn("text", F.replace(F.col("word").cast("string"), F.lit(" "), F.lit(SPACE_MARK)))
+    # dealt out by word first: edges are then grouped where they are made
+    words = counts.repartition("word").withColumn("text", F.replace(F.col("word").cast("string"), F.lit(" "), F.lit(SPACE_MARK)))
     short = F.char_length("text") <= LONGEST_FOLD
     folded = lattice(words.where(short), table).withColumn("symbols", F.expr(f"""
         aggregate(sequence(1, char_length(text)), filter(split(text, ''), c -> c <> ''), (s, step) -> {MERGE})

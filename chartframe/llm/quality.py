@@ -23,6 +23,8 @@ MIN_DOCS = 200
 #: A limit is the median plus this many spreads; a spread is twice the distance from the
 #: lower quartile to the median, which junk does not widen.
 FENCE = 4.0
+#: Words of a text up to which a run's hash and place share one number.
+PACKED_WORDS = 1 << 16
 #: Measures, each with the least spread that counts. It keeps a corpus of almost equal
 #: documents from rejecting every small difference, such as one repeated line of three.
 MEASURES = {
@@ -40,14 +42,20 @@ def repeated_words() -> Column:
     """Words covered by runs of three words that a text has at least twice.
 
     Expects the columns ``keys`` (each run's hash with its place in the low bits, sorted,
-    so that equal runs are neighbours) and ``high`` (the mask of the hash's bits).
+    so that equal runs are neighbours) and ``high`` (the mask of the hash's bits). Texts of
+    more than :data:`PACKED_WORDS` words have ``runs`` instead, with hash and place apart,
+    as their places would leave too few bits for the hash.
     """
     return F.expr("""
         aggregate(
-          array_sort(transform(
-            filter(keys, (k, i) ->
-              (i > 0 and (k & high) = (get(keys, i - 1) & high)) or (k & high) = (get(keys, i + 1) & high)),
-            k -> k & ~high)),
+          array_sort(coalesce(
+            transform(
+              filter(runs, (r, i) -> (i > 0 and r.hash = get(runs, i - 1).hash) or r.hash = get(runs, i + 1).hash),
+              r -> r.place),
+            transform(
+              filter(keys, (k, i) ->
+                (i > 0 and (k & high) = (get(keys, i - 1) & high)) or (k & high) = (get(keys, i + 1) & high)),
+              k -> k & ~high))),
           struct(-3L as last, 0L as n),
           (s, at) -> struct(at as last, s.n + least(3L, at - s.last) as n),
           s -> s.n)
@@ -67,11 +75,18 @@ def text_counts(docs: DataFrame, *keep: str) -> DataFrame:
     rows = rows.withColumn("n_words", F.size("words").cast("long"))
     # the place of a run needs as many low bits as the number of words has
     rows = rows.withColumn("high", F.expr("shiftleft(-1L, length(bin(n_words)))"))
-    rows = rows.withColumn("keys", F.expr("""
-        sort_array(transform(
-          slice(words, 1, greatest(size(words) - 2, 0)),
-          (w, i) -> (xxhash64(w, get(words, i + 1), get(words, i + 2)) & high) | i))
-    """))
+    rows = rows.withColumns({
+        "keys": F.expr(f"""
+            if(n_words <= {PACKED_WORDS}, sort_array(transform(
+              slice(words, 1, greatest(size(words) - 2, 0)),
+              (w, i) -> (xxhash64(w, get(words, i + 1), get(words, i + 2)) & high) | i)), null)
+        """),
+        "runs": F.expr(f"""
+            if(n_words > {PACKED_WORDS}, sort_array(transform(
+              slice(words, 1, size(words) - 2),
+              (w, i) -> struct(xxhash64(w, get(words, i + 1), get(words, i + 2)) as hash, cast(i as long) as place))), null)
+        """),
+    })
     lines = F.expr(rf"filter(split(text, '\n'), l -> l rlike '[^{SPACE}]')".replace("\\", "\\\\"))
     rows = rows.withColumn("lines", lines)
     marks = rf"(?<![^{SPACE}])[^\p{{L}}\p{{M}}\p{{N}}{SPACE}](?![^{SPACE}])|[^\p{{L}}\p{{M}}\p{{N}}{SPACE}]{{2}}(?![^{SPACE}])"
@@ -177,6 +192,9 @@ def judge_quality(docs: DataFrame) -> DataFrame:
 def keep_good(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that :func:`judge_quality` keeps, with all their columns.
 
+    Null and empty texts go, texts are judged to their end whatever their length, repeated
+    rows are judged alike, and columns may have any names; an empty table stays empty.
+
     Texts are counted twice, once to learn the limits and once to filter: that costs less
     than moving every text to its verdict.
     """

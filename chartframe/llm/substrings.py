@@ -245,24 +245,25 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     words; rows with a null id stay whole and remove nothing; null texts count as empty. An
     empty table gives an empty result.
     """
-    spans = repeated_spans(docs, window).groupBy(F.col("doc_id").alias("_of_doc"), F.col("text_key").alias("_of_text")).agg(
-        F.collect_set(F.struct("start", "end")).alias("_spans")
+    spans = repeated_spans(docs, window).groupBy(F.col("doc_id").alias("of_doc"), F.col("text_key").alias("of_text")).agg(
+        F.collect_set(F.struct("start", "end")).alias("spans")
     )
     docs = docs.drop("kept_text", "n_words", "n_removed")
-    names = docs.columns
-    same = (F.col("doc_id") == F.col("_of_doc")) & (F.xxhash64(utf8(F.col("text"))) == F.col("_of_text"))
-    joined = docs.withColumn("_text", utf8(F.col("text"))).join(spans, same, "left").drop("_of_doc", "_of_text")
+    # as one column the rows' own names cannot clash with those below
+    whole = docs.select(F.struct("*").alias("row"), "doc_id", utf8(F.col("text")).alias("text"))
+    same = (F.col("doc_id") == F.col("of_doc")) & (F.xxhash64("text") == F.col("of_text"))
+    joined = whole.join(spans, same, "left").select("row", "text", "spans")
 
     def rows(batch: pa.RecordBatch) -> pa.RecordBatch:
         kept, n_words, n_removed = [], [], []
-        for text, spans in zip(batch["_text"].to_pylist(), batch["_spans"].to_pylist(), strict=True):
+        for text, spans in zip(batch["text"].to_pylist(), batch["spans"].to_pylist(), strict=True):
             left, removed = cut_words(text, spans) if spans else (text, 0)
             kept.append(left.decode())
             n_words.append(len(text.split()))
             n_removed.append(removed)
         new = [pa.array(kept, pa.string()), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64())]
-        return pa.record_batch([batch[n] for n in names] + new, [*names, "kept_text", "n_words", "n_removed"])
+        return pa.record_batch([batch["row"], *new], ["row", "kept_text", "n_words", "n_removed"])
 
-    schema = StructType([*docs.schema.fields, StructField("kept_text", StringType()),
+    schema = StructType([StructField("row", docs.schema), StructField("kept_text", StringType()),
                          StructField("n_words", LongType()), StructField("n_removed", LongType())])
-    return map_rows(joined, schema, rows)
+    return map_rows(joined, schema, rows).select("row.*", "kept_text", "n_words", "n_removed")

@@ -1,19 +1,19 @@
 """Toxic documents by compression distance.
 
-Two zstandard dictionaries are made from labelled texts: one of what ordinary texts
-often say, one that also holds the words and word beginnings typical of toxic texts.
-Both compress every word of a document; how many bytes the toxic dictionary saves is the
-word's evidence, weighed by how often labelled texts of either kind show such a saving.
-The evidence is added up over windows of some hundred words, one from every word on, and
-a logistic curve calibrated on such windows turns the highest sum into a probability: a
-toxic passage counts the same however much ordinary text surrounds it.
+Two zstandard dictionaries are made from labelled texts: one of what ordinary texts often
+say, one of what toxic texts say, which is much the same with their typical words on top.
+Both compress every window of a few words; how many bytes the toxic dictionary saves is
+the window's evidence, weighed by how often labelled texts of either kind show such a
+saving. The evidence is added up over passages of some hundred words, one from every
+window on, and a logistic curve calibrated on such passages turns the highest sum into a
+probability: a toxic passage counts the same however much ordinary text surrounds it.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -23,9 +23,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from chartframe.llm.common import map_rows, utf8
+from chartframe.llm.common import utf8
 
-#: Labelled texts of each kind that the classifier learns from, and the longest of them.
+#: Labelled texts of each kind that the classifier learns from, and the bytes it takes of one.
 SAMPLE_DOCS = 3000
 SAMPLE_BYTES = 50_000
 #: Word beginnings that are compared between the two kinds of text, in bytes.
@@ -35,20 +35,13 @@ TOXIC_WORDS = 400
 LEAST_EVIDENCE = 60.0
 #: Savings in bytes are told apart up to here, and from -LOSS.
 SAVING, LOSS = 15, 2
-#: Words of a window; a shorter text is one window.
-WINDOW = 200
-#: Words whose savings a worker remembers.
-REMEMBERED = 600_000
+#: Words of a compressed window, and windows of a passage; a shorter text is one passage.
+WINDOW, PASSAGE = 4, 75
 #: A fixed start of every window. Both dictionaries hold it, so that both lengths include
 #: the cost of a first match.
 START = bytes(range(1, 33))
 
 
-def _wide(text: bytes) -> bytes:
-    """Two bytes for each: a short word's match then outweighs the cost of writing it down."""
-    return text.decode("latin-1").encode("utf-16-le")
-
-
 def _beginnings(text: bytes) -> Iterator[bytes]:
     for word in text.lower().split():
         word = b" " + word
@@ -97,10 +90,10 @@ def typical_words(toxic: list[bytes], ordinary: list[bytes]) -> list[bytes]:
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     settings = zstandard.ZstdCompressionParameters(
-        window_log=17, hash_log=15, chain_log=15, search_log=6, min_match=5, target_length=64,
+        window_log=15, hash_log=14, chain_log=14, search_log=5, min_match=4, target_length=64,
         strategy=zstandard.STRATEGY_LAZY2, write_content_size=False, write_dict_id=False,
     )
-    words = zstandard.ZstdCompressionDict(_wide(content) + START, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    words = zstandard.ZstdCompressionDict(content + START, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     return zstandard.ZstdCompressor(compression_params=settings, dict_data=words)
 
 
@@ -115,36 +108,25 @@ class ToxicityModel:
     base: float = -20.0
 
     def open(self) -> None:
+        """Make both compressors ready; a model is sent to tasks without them."""
         self._plain, self._toxic = _compressor(self.ordinary), _compressor(self.toxic + self.ordinary)
-        self._savings: dict[bytes, int] = {}
 
     def __getstate__(self) -> dict:
         return {k: v for k, v in self.__dict__.items() if not k.startswith("_")}
 
-    def saving(self, word: bytes) -> int:
-        """Bytes that the toxic dictionary saves on a word, as an index of ``weights``."""
-        window = START + _wide(b" " + word)
-        saved = len(self._plain.compress(window)) - len(self._toxic.compress(window))
-        return min(SAVING, max(-LOSS, saved)) + LOSS
-
     def savings(self, text: bytes) -> np.ndarray:
-        """The saving of each word of a text."""
-        known, found = self._savings, []
-        if len(known) > REMEMBERED:
-            known.clear()
-        for word in text.lower().split():
-            at = known.get(word)
-            if at is None:
-                at = self.saving(word)
-                if len(word) <= 64:
-                    known[word] = at
-            found.append(at)
+        """Bytes that the toxic dictionary saves on each window of a text, as indexes of ``weights``."""
+        words, found = text.lower().split(), []
+        for at in range(0, len(words), WINDOW):
+            window = START + b" " + b" ".join(words[at : at + WINDOW])
+            saved = len(self._plain.compress(window)) - len(self._toxic.compress(window))
+            found.append(min(SAVING, max(-LOSS, saved)) + LOSS)
         return np.array(found, np.uint8)
 
     def evidence(self, savings: np.ndarray) -> float:
-        """Evidence of a text's most toxic window, from the savings of its words."""
+        """Evidence of a text's most toxic passage, from the savings of its windows."""
         upto = np.concatenate([[0.0], np.cumsum(self.weights[savings])])
-        width = min(WINDOW, len(savings))
+        width = min(PASSAGE, len(savings))
         return min(50.0, float((upto[width:] - upto[: len(upto) - width]).max()))
 
     def scores(self, evidence: np.ndarray) -> np.ndarray:
@@ -168,7 +150,8 @@ def fit(toxic: list[bytes], ordinary: list[bytes], toxic_share: float) -> Toxici
     counts = np.array([np.bincount(s, minlength=len(model.weights)) for s in savings])
     labels = np.r_[np.ones(len(toxic)), np.zeros(len(ordinary))]
     rate = lambda rows: (rows.sum(0) + 0.5) / (rows.sum() + 0.5 * counts.shape[1])
-    model.weights = np.log(rate(counts[labels == 1]) / rate(counts[labels == 0]))
+    # more saved bytes are never less evidence, also where labelled texts show none of them
+    model.weights = np.maximum.accumulate(np.log(rate(counts[labels == 1]) / rate(counts[labels == 0])))
     model.slope, model.base = _logistic(np.array([model.evidence(s) for s in savings]), labels, toxic_share)
     return model
 
@@ -193,12 +176,14 @@ def learn(docs: DataFrame, labels: DataFrame, usable: Column, sample_docs: int =
 
     ``labels`` has ``doc_id`` and ``toxic`` (1 or 0; rows with other values are ignored);
     ``usable`` tells of a ``doc_id`` whether its label may be used. At most
-    ``sample_docs`` texts of each kind, of at most 50,000 bytes each, are sent to the
-    driver: those whose ids have the smallest hashes.
+    ``sample_docs`` texts of each kind are sent to the driver, those whose ids have the
+    smallest hashes; of a longer text, 50,000 bytes from a place that its id decides.
     """
     known = labels.where(usable & F.col("toxic").isin(0, 1)).select("doc_id", "toxic").distinct()
     n = {row["toxic"]: row["count"] for row in known.groupBy("toxic").count().collect()}
-    texts = docs.select("doc_id", utf8(F.col("text")).alias("text")).where(F.length("text") <= SAMPLE_BYTES)
+    text = utf8(F.col("text"))
+    place = F.pmod(F.xxhash64("doc_id", F.lit("place")), F.greatest(F.length(text) - SAMPLE_BYTES + 1, F.lit(1))).cast("int")
+    texts = docs.select("doc_id", F.substring(text, place + 1, F.lit(SAMPLE_BYTES)).alias("text"))
     picked: dict[int, list[bytes]] = {}
     for kind in (1, 0):
         # a little more than needed by hash, then the exact number: no full sort of texts
@@ -212,33 +197,21 @@ def learn(docs: DataFrame, labels: DataFrame, usable: Column, sample_docs: int =
     return fit(picked[1], picked[0], n.get(1, 0) / max(1, sum(n.values())))
 
 
-_OPEN: dict[bytes, ToxicityModel] = {}
-
-
-def _opened(model: ToxicityModel) -> ToxicityModel:
-    """The worker's one copy of a model, with what it remembers of earlier batches."""
-    key = model.toxic + b"|" + model.ordinary
-    if key not in _OPEN:
-        _OPEN.clear()
-        model.open()
-        _OPEN[key] = model
-    return _OPEN[key]
-
-
 def with_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "toxicity") -> DataFrame:
-    """Add the score of each text's most toxic window (0 to 1, higher: more likely toxic) as column ``name``.
+    """Add the score of each text's most toxic passage (0 to 1, higher: more likely toxic) as column ``name``.
 
-    An older column of that name is replaced. One row for each input row, repeated rows and
-    null ids included; null and empty texts get the score of a text without evidence.
+    An older column of that name is replaced; all others stay, whatever their names. One row
+    for each input row, repeated rows and null ids included; texts are read to their end
+    whatever their length; null and empty texts get the score of a text without evidence; an
+    empty table gives an empty result.
     """
     docs = docs.drop(name)
-    names = docs.columns
 
-    def rows(batch: pa.RecordBatch) -> pa.RecordBatch:
-        ready = _opened(model)
-        texts: Iterable[bytes] = (t.as_py() for t in batch["_text"])
-        evidence = np.array([ready.evidence(ready.savings(t)) for t in texts], float)
-        return pa.record_batch([batch[n] for n in names] + [pa.array(ready.scores(evidence))], [*names, name])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model.open()
+        for batch in batches:
+            evidence = np.array([model.evidence(model.savings(t.as_py())) for t in batch["text"]], float)
+            yield pa.record_batch([batch["row"], pa.array(model.scores(evidence))], ["row", name])
 
-    schema = StructType([*docs.schema.fields, StructField(name, DoubleType())])
-    return map_rows(docs.withColumn("_text", utf8(F.col("text"))), schema, rows)
+    schema = StructType([StructField("row", docs.schema), StructField(name, DoubleType())])
+    return docs.select(F.struct("*").alias("row"), utf8(F.col("text")).alias("text")).mapInArrow(run, schema).select("row.*", name)

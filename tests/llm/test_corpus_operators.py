@@ -26,7 +26,7 @@ from chartframe.llm import (
     url_filter,
     vector_search,
 )
-from chartframe.llm.jobs import URL_RULES, tokenizer_file
+from chartframe.llm.jobs import URL_RULES, packed, tokenizer_file
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_words string, word string"
 
@@ -165,12 +165,56 @@ def test_top_k_with_ties_and_odd_vectors(spark):
     vectors = {i: [float(x) for x in rng.integers(-2, 3, 4) / 4] for i in range(60)}
     rows = [*vectors.items(), (70, None), (71, [1.0, None, 0.0, 0.0]), (72, [float("nan")] * 4), (0, vectors[0]), (None, vectors[1])]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
-    got = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in vector_search.top_k(table, F.col("vec_id") % 20 == 0, 5).collect()}
-    whole = {i: np.floor(256 * np.array(v)).astype(int) for i, v in vectors.items()}
-    for q in (0, 20, 40):
-        best = sorted((-int(whole[q] @ v), i) for i, v in whole.items() if i != q)[:5]
-        assert [got.pop((q, k + 1)) for k in range(5)] == [(i, -s) for s, i in best]
-    assert not got and vector_search.top_k(table.limit(0), F.col("vec_id") % 20 == 0).count() == 0
+    is_query = F.col("vec_id") % 20 == 0
+    got = sorted(tuple(r) for r in vector_search.top_k(table.repartition(3), is_query, 5).selectExpr(
+        "query_id", "rank", "coalesce(vec_id, 1000)", "score").collect())
+    # every whole row is a candidate for all others, also if it repeats an id or has none
+    whole = [(1000 if i is None else i, np.floor(256 * np.array(v)).astype(int)) for i, v in rows if i not in (70, 71, 72)]
+    want = []
+    for at, (q, v) in enumerate(whole):
+        if q % 20 == 0 and q < 1000:
+            best = sorted((-int(v @ c), i) for k, (i, c) in enumerate(whole) if k != at)[:5]
+            want += [(q, k + 1, i, -s) for k, (s, i) in enumerate(best)]
+    assert got == sorted(want)
+    assert vector_search.top_k(table.limit(0), is_query).count() == 0
+
+
+def test_special_tokens_in_texts(spark):
+    texts = ["a <|endoftext|> b", "<|endoftext|>", "<|endoftext", "a <|endoftext|><|endoftext|>\n"]  # spelled out on purpose
+    encoder = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    found = {r.doc_id: r.ids_crc32 for r in packed(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert found == {i: zlib.crc32(np.array([*encoder.encode(t, add_special_tokens=False).ids, 2], "<u4").tobytes()) for i, t in enumerate(texts)}
+
+
+def test_repeats_in_texts_of_any_length(spark):
+    # invented texts around the length from which hash and place are kept apart
+    long = [f"w{i}" for i in range(quality.PACKED_WORDS + 5)]
+    texts = {1: long, 2: long[:-5], 3: [*long, *long[:4]], 4: [*long[:100], *long[50:60]]}
+    docs = spark.createDataFrame([(i, " ".join(w), "en", "s") for i, w in texts.items()], "doc_id long, text string, lang string, source string")
+    found = {r.doc_id: (r.n_words, r.n_repeat_words) for r in quality.text_counts(docs, "doc_id").collect()}
+    assert found == {1: (len(long), 0), 2: (len(long) - 5, 0), 3: (len(long) + 4, 8), 4: (110, 20)}
+
+
+def test_toxicity_recomputed_from_compressed_windows(spark):
+    rng = random.Random(8)
+    plain = [" ".join(words(rng, 60)) for _ in range(40)]
+    toxic = [" ".join(w if i % 7 else rng.choice(["vilething", "meanword"]) for i, w in enumerate(words(rng, 60))) for _ in range(40)]  # invented insults
+    model = toxicity.fit([t.encode() for t in toxic], [t.encode() for t in plain], 0.5)
+    other = toxicity.ToxicityModel(model.toxic, model.ordinary, -model.weights, model.slope, model.base)
+    texts = [plain[0], toxic[0], " ".join(plain[:20] + toxic[:3] + plain[20:]), "", None]
+    docs = spark.createDataFrame([(i, t, "own") for i, t in enumerate(texts)], "doc_id long, text string, row string")
+    for used in (model, other):  # the same dictionaries with other weights give other scores
+        used.open()
+        for r in toxicity.with_toxicity(docs, used).collect():
+            found = (r.text or "").encode().lower().split()
+            windows = [toxicity.START + b" " + b" ".join(found[i : i + toxicity.WINDOW]) for i in range(0, len(found), toxicity.WINDOW)]
+            saved = [len(used._plain.compress(w)) - len(used._toxic.compress(w)) for w in windows]
+            weights = [used.weights[min(toxicity.SAVING, max(-toxicity.LOSS, s)) + toxicity.LOSS] for s in saved]
+            width = min(toxicity.PASSAGE, len(weights))
+            best = max(sum(weights[i : i + width]) for i in range(len(weights) - width + 1))
+            assert r.toxicity == pytest.approx(1 / (1 + np.exp(-np.clip(used.slope * min(50, best) + used.base, -30, 30))))
+    scores = {r.doc_id: r.toxicity for r in toxicity.with_toxicity(docs, model).collect()}
+    assert min(scores[1], scores[2]) > 0.5 > max(scores[0], scores[3], scores[4])
 
 
 def test_packing_round_trip(docs, texts, empty):

@@ -14,7 +14,7 @@ def test_slopes_equal_small_differences():
     rng = np.random.default_rng(1)
     model = {k: v.astype(float) for k, v in language_id.start_parameters(3, width=4).items()}
     model["out"] = rng.normal(size=model["out"].shape)
-    windows, _ = language_id.cut_windows([b"abcde", b"fgh", b"bcbdeff"], 7)
+    windows = language_id.Windows([b"abcde", b"fgh", b"bcbdeff"], 7)[:]
     language = np.array([0, 1, 2])
     _, slopes = language_id.slopes(model, windows, language)
     for name, values in model.items():
@@ -30,16 +30,15 @@ def test_slopes_equal_small_differences():
 
 def test_windows_hold_every_byte():
     texts = [b"", b"abc", b"abcd", b"", b"abcdefghi", b""]
-    windows, counts = language_id.cut_windows(texts, 4)
-    assert counts.tolist() == [0, 1, 1, 0, 3, 0]
-    joined = windows.T.ravel()
+    windows = language_id.Windows(texts, 4)
+    assert windows.counts.tolist() == [0, 1, 1, 0, 3, 0] and len(windows) == 5
+    joined = np.concatenate([windows[:2].T.ravel(), windows[2:].T.ravel()])
     assert bytes(joined[joined != language_id.GAP].astype(np.uint8)) == b"".join(texts)
 
 
 def test_padding_does_not_change_a_text():
     model = language_id.start_parameters(2)
-    one, _ = language_id.cut_windows([b"some text"], 9)
-    padded, _ = language_id.cut_windows([b"some text"], 40)
+    one, padded = (language_id.Windows([b"some text"], size)[:] for size in (9, 40))
     assert np.allclose(language_id.label_places(model, one), language_id.label_places(model, padded)[:9], atol=1e-5)
 
 
