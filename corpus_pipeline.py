@@ -2,6 +2,10 @@
 
 ``STAGES`` lists the steps in order. Each takes ``(spark, docs, tables)`` and returns a
 DataFrame that is written as Parquet and read again as the next step's documents.
+
+All steps read whole texts of any length and take null ones as empty, keep columns of any
+name, and give an empty table for an empty one. Rows that repeat an id or lack one are
+documents like all others.
 """
 
 from __future__ import annotations
@@ -9,9 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartframe.llm import packing, quality, simhash, substrings, toxicity
+from chartframe.llm import quality, simhash, substrings, toxicity
 from chartframe.llm.common import id_remainder
-from chartframe.llm.jobs import TOXIC_FROM, tokenizer_file
+from chartframe.llm.jobs import TOXIC_FROM, packed
 from chartframe.session import read_table, settle
 
 
@@ -28,13 +32,20 @@ def drop_toxic_texts(spark: SparkSession, docs: DataFrame, tables: str) -> DataF
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = simhash.near_duplicates(docs)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti")
+    """Keep one document of each group of near duplicates: the one with the smallest id, if any has one."""
+    # written once, so that a row keeps its number
+    rows = settle(docs.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row")), "numbered")
+    groups = simhash.near_duplicates(rows.select(F.col("number").alias("doc_id"), F.col("row.text").alias("text")))
+    members = groups.select(F.col("doc_id").alias("number"), "component_id").join(rows.select("number", F.col("row.doc_id").alias("id")), "number")
+    first = F.min_by("number", F.struct(F.col("id").isNull(), "id", "number"))
+    return rows.join(members.groupBy("component_id").agg(first.alias("number")), "number", "left_semi").select("row.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Remove passages that an earlier document has from all later ones."""
+    """Remove passages that a document has from all with larger ids.
+
+    Rows without an id stay whole, and rows with the same id keep what they share.
+    """
     cut = substrings.remove_repeats(docs)
     text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))
     return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
@@ -42,7 +53,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) ->
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Pack the tokenized documents into sequences of 1,024 tokens."""
-    return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.tiktoken"))
+    return packed(docs)
 
 
 STAGES = [
