@@ -34,9 +34,11 @@ ORDINARY_WORDS = 1500
 TOXIC_WORDS = 400
 LEAST_EVIDENCE = 60.0
 #: Savings in bytes are told apart up to here, and from -LOSS.
-SAVING, LOSS = 15, 2
+SAVING, LOSS = 40, 2
+#: Windows that must show a saving for its own evidence.
+LEAST_SEEN = 5
 #: Words of a compressed window, and windows of a passage; a shorter text is one passage.
-WINDOW, PASSAGE = 4, 75
+WINDOW, PASSAGE = 4, 40
 #: A fixed start of every window. Both dictionaries hold it, so that both lengths include
 #: the cost of a first match.
 START = bytes(range(1, 33))
@@ -150,8 +152,11 @@ def fit(toxic: list[bytes], ordinary: list[bytes], toxic_share: float) -> Toxici
     counts = np.array([np.bincount(s, minlength=len(model.weights)) for s in savings])
     labels = np.r_[np.ones(len(toxic)), np.zeros(len(ordinary))]
     rate = lambda rows: (rows.sum(0) + 0.5) / (rows.sum() + 0.5 * counts.shape[1])
-    # more saved bytes are never less evidence, also where labelled texts show none of them
-    model.weights = np.maximum.accumulate(np.log(rate(counts[labels == 1]) / rate(counts[labels == 0])))
+    model.weights = np.log(rate(counts[labels == 1]) / rate(counts[labels == 0]))
+    # savings that labelled texts hardly show count by the byte, like the largest common one
+    common = int(np.flatnonzero(counts.sum(0) >= LEAST_SEEN).max(initial=LOSS + 1))
+    beyond = np.arange(common + 1, len(model.weights))
+    model.weights[beyond] = max(0.0, model.weights[common]) * (beyond - LOSS) / max(1, common - LOSS)
     model.slope, model.base = _logistic(np.array([model.evidence(s) for s in savings]), labels, toxic_share)
     return model
 
