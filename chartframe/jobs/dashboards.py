@@ -126,4 +126,4 @@ def safe_order_export(spark: SparkSession, tables: str) -> DataFrame:
 
     df = read_table(spark, tables, "shop_orders").select(
         "order_id", "region", "product", "channel", "customer_ref", "note", "source_file")
-    return write_safe_csv(df, new_work_dir(spark, "export"))
+    return write_safe_csv(df, new_work_dir(spark, "export") + "/orders.csv")

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartframe.session import read_table
-from chartframe.sources import delimited, inventory
+from chartframe.session import new_work_dir, read_table
+from chartframe.sources import delimited, delimited_tables, inventory
 
 
 def listing(spark: SparkSession, tables: str) -> DataFrame:
@@ -62,13 +62,15 @@ def csv_preambles(spark, tables):
 
 
 def csv_lenient_counts(spark, tables):
-    """Well-formed and malformed records of each delimited file."""
-    return delimited.lenient_counts(csv_lines(spark, tables))
+    """Well-formed and malformed records of each delimited file with a header, from the written ingest log."""
+    log = delimited_tables.write_ingest_log(csv_lines(spark, tables), new_work_dir(spark, "csv-counts"))
+    return log.where("records is not null").select("file", "records", "malformed")
 
 
 def csv_ingest_log(spark, tables):
     """Read or skipped, with reason and malformed count, for every delimited file."""
-    return delimited.ingest_log(csv_lines(spark, tables))
+    log = delimited_tables.write_ingest_log(csv_lines(spark, tables), new_work_dir(spark, "csv-log"))
+    return log.select("file", "status", "reason", "malformed")
 
 
 def csv_repeated_headers(spark, tables):
@@ -93,9 +95,6 @@ def csv_column_types(spark, tables):
 
 def csv_folder_datasets(spark, tables):
     """Every delimited file read, repaired, grouped into datasets and written as tables."""
-    from chartframe.session import new_work_dir
-    from chartframe.sources import delimited_tables
-
     return delimited_tables.ingest_folder(csv_lines(spark, tables), new_work_dir(spark, "csv-datasets"))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 import os
 import tempfile
@@ -47,19 +48,30 @@ def test_dashboard_refuses_existing_folder(spark, small):
     assert cube.filter("grouping = ''").first()["m0"] == kept
 
 
-def test_safe_csv_round_trip(spark):
-    # made-up values that a spreadsheet would run as formulas
-    rows = [(1, "=cmd|' /C calc'!A0", "plain"), (2, "+1", " -x"), (3, "@sum", None), (4, "\tx", 'say "hi", ok'),
-            (5, "-5", "line\nbreak"), (6, "", "\rcr")]
-    df = spark.createDataFrame(rows, "id bigint, a string, b string")
-    out = tempfile.mkdtemp(prefix="csv-") + "/export"
+def test_safe_csv_file_and_rows(spark):
+    # made-up values: formulas, every kind of line break, quotes and missing text
+    rows = [(1, "=cmd|' /C calc'!A0", "plain"), (2, "+1", " -x "), (3, "@sum", None), (4, "\tx", 'say "hi", ok'),
+            (5, "-5", "line\nbreak"), (6, "", "\rcr"), (7, "a\r\nb", "c\rd"), (8, None, None), (9, '"', "x\n"), (10, "ü\\", "\n\r\n")]
+    df = spark.createDataFrame(rows, 'id bigint, a string, `b,"c` string').repartition(3)
+    out = tempfile.mkdtemp(prefix="csv-") + "/export.csv"
     back = write_safe_csv(df, out)
-    got = {r["id"]: (r["a"], r["b"]) for r in back.collect()}
-    assert got[1][0] == "'=cmd|' /C calc'!A0" and got[2] == ("'+1", " -x") and got[3] == ("'@sum", None)
-    assert got[4] == ("'\tx", 'say "hi", ok') and got[5] == ("'-5", "line\nbreak") and got[6] == ("", "'\rcr")
-    files = [f for f in os.listdir(out) if f.endswith(".csv")]
-    raw = open(os.path.join(out, files[0]), "rb").read()
-    assert len(files) == 1 and raw.startswith(b"\xef\xbb\xbfid,a,b\r\n")
+    guarded = lambda v: "'" + v if v and v[0] in "=+-@\t\r" else v
+    want = [(i, guarded(a), guarded(b)) for i, a, b in rows]
+    assert sorted(map(tuple, back.collect())) == want
+    with open(out, "rb") as fh:
+        raw = fh.read()
+    assert raw.startswith(b'\xef\xbb\xbfid,a,"b,""c"\r\n') and raw.endswith(b"\r\n")
+    with open(out, encoding="utf-8-sig", newline="") as fh:
+        header, *records = csv.reader(fh)
+    assert header == df.columns
+    assert sorted((int(i), a, b) for i, a, b in records) == [(i, a or "", b or "") for i, a, b in want]
+
+
+def test_safe_csv_of_no_rows_is_a_header(spark):
+    out = tempfile.mkdtemp(prefix="csv-") + "/export.csv"
+    assert write_safe_csv(spark.createDataFrame([], "id bigint, a string"), out).count() == 0
+    with open(out, "rb") as fh:
+        assert fh.read() == b"\xef\xbb\xbfid,a\r\n"
 
 
 def test_union_by_name_and_flatten(spark):
