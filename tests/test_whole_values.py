@@ -13,7 +13,7 @@ from chartframe.operators import profile
 from chartframe.operators.filters import apply_filters
 from chartframe.plans.dashboard import kpi_row
 from chartframe.sources.delimited import TIMESTAMP_TEXT
-from chartframe.sources.delimited_tables import _typed
+from chartframe.sources.delimited_tables import typed_value
 
 
 def test_long_filter_value_finds_its_row(spark):
@@ -42,7 +42,7 @@ def test_impossible_hours_are_no_times(spark):
 
 def test_offsets_need_a_colon_except_in_exports(spark):
     df = spark.createDataFrame([("2024-01-02T10:00:00+0200",), ("2024-01-02T10:00:00+02:00",), ("2024-01-02 10:00:00.5-0200",)], "t string")
-    strict, lenient = (df.select(c.alias("t")).collect() for c in (iso_timestamp(F.col("t")), _typed(F.col("t"), "timestamp")))
+    strict, lenient = (df.select(c.alias("t")).collect() for c in (iso_timestamp(F.col("t")), typed_value(F.col("t"), "timestamp")))
     assert [r.t and r.t.hour for r in strict] == [None, 10, None]
     assert [r.t.hour for r in lenient] == [10, 10, 10]
 
