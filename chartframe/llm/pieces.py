@@ -1,9 +1,10 @@
-"""SentencePiece encoding and decoding as joins.
+"""SentencePiece encoding and decoding of whole texts, many at a time.
 
-The distinct words of the corpus are exploded into their short substrings; those that the
-piece table has are the edges of a word's lattice. A fold over each word's edges joins its
-symbols, the best-scored pair first, as the model's byte-pair merges do. Documents look up
-their words' ids: frequent words in a broadcast table, the others by a join.
+Each task cuts its texts into words and takes every different word once. The pieces in a
+word are the edges of its lattice; a fold along them joins the word's symbols, the
+best-scored pair first, as the model's byte-pair merges do. The texts then look up their
+words' ids. Nothing is shuffled or kept between batches, so memory and disk do not grow
+with the corpus.
 """
 
 from __future__ import annotations
@@ -12,72 +13,69 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from chartframe.llm.common import map_rows, utf8
 from chartframe.llm.piece_table import SPACE_MARK, PieceTable
-from chartframe.llm.word_tables import count_words, frequent_words
-from chartframe.session import settle
+from chartframe.llm.word_lattice import FOLDED, WordLattice
 
 #: Longer words (characters) are encoded one by one: a fold's time grows with their square.
-LONGEST_FOLD = 64
-
-#: One merge: the best-scored pair of neighbours that is a piece becomes one symbol.
-MERGE = """
-    aggregate(
-      array(array_max(filter(
-        transform(s, (x, i) -> struct(try_element_at(edges, coalesce(x || get(s, i + 1), '')).score as score, -i as place)),
-        pair -> pair.score is not null))),
-      s,
-      (now, best) -> if(best is null, now, concat(
-        slice(now, 1, -best.place),
-        array(get(now, -best.place) || get(now, 1 - best.place)),
-        slice(now, 3 - best.place, size(now)))))
-"""
-
-
-def lattice(words: DataFrame, table: PieceTable) -> DataFrame:
-    """Add ``edges``, a map from each substring of ``symbols`` that is a piece to score and id."""
-    spark = words.sparkSession
-    rows = [(piece, float(table.scores[piece]), i) for piece, i in table.ids.items()]
-    known = spark.createDataFrame(rows, "piece string, score double, id int")
-    parts = F.expr(f"""
-        array_distinct(flatten(transform(sequence(1, char_length(text)), i ->
-          transform(sequence(1, least({table.longest}, char_length(text) - i + 1)), n -> substr(text, i, n)))))
-    """)
-    # the piece table has a fixed size, a few tens of thousands of rows
-    edges = words.select("word", F.explode(parts).alias("piece")).join(F.broadcast(known), "piece")
-    edges = edges.groupBy("word").agg(F.map_from_entries(F.collect_list(F.struct("piece", F.struct("score", "id")))).alias("edges"))
-    return words.join(edges, "word", "left").withColumn(
-        "edges", F.coalesce("edges", F.expr("cast(map() as map<string, struct<score: double, id: int>>)"))
-    )
-
-
-def encode_words(counts: DataFrame, model: bytes) -> DataFrame:
-    """``word, n, ids`` for a table of distinct words (``word, n``)."""
-    table = PieceTable(model)
-    # dealt out by word first: edges are then grouped where they are made
-    words = counts.repartition("word").withColumn("text", F.replace(F.col("word").cast("string"), F.lit(" "), F.lit(SPACE_MARK)))
-    short = F.char_length("text") <= LONGEST_FOLD
-    folded = lattice(words.where(short), table).withColumn("symbols", F.expr(f"""
-        aggregate(sequence(1, char_length(text)), filter(split(text, ''), c -> c <> ''), (s, step) -> {MERGE})
-    """))
-    ids = F.expr(f"""
-        flatten(transform(symbols, x -> if(try_element_at(edges, x) is not null, array(try_element_at(edges, x).id),
-          transform(sequence(1, octet_length(x)), k -> {table.first_byte} + cast(conv(substr(hex(x), 2 * k - 1, 2), 16, 10) as int)))))
-    """)
-
-    def one_by_one(batch: pa.RecordBatch) -> pa.RecordBatch:
-        encoder = sentencepiece.SentencePieceProcessor(model_proto=model)
+LONGEST_FOLD = 512
+#: Bytes of text whose words are looked up together.
+TOGETHER = 1 << 22
+
+
+def _slices(batch: pa.RecordBatch, sizes: pa.Array) -> Iterator[pa.RecordBatch]:
+    """The batch in slices of about ``TOGETHER``, given each row's size (null: none)."""
+    group = np.cumsum(sizes.fill_null(0).to_numpy(), dtype=np.int64) // TOGETHER
+    cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(group)]
+    for start, end in zip(cuts, cuts[1:], strict=False):
+        yield batch.slice(start, end - start)
+
+
+def cut_words(texts: list[bytes | None]) -> tuple[pa.Array, np.ndarray]:
+    """The parts of all texts as :meth:`PieceTable.parts` cuts them, and where each text's parts start."""
+    # the model writes a space as its mark, so a mark in the text is a space to it
+    spaced = [b" " + t.replace(SPACE_MARK.encode(), b" ") if t else b"" for t in texts]
+    joined = b"".join(spaced)
+    data = np.frombuffer(joined, np.uint8)
+    bounds = np.cumsum([0, *map(len, spaced)])
+    space, end = data == ord(" "), data == ord("\n")
+    starts = end | space
+    # only the first of several spaces starts a part, and so does what follows a line end
+    starts[1:] &= ~(space[1:] & space[:-1])
+    starts[1:] |= end[:-1]
+    starts[bounds[:-1][np.diff(bounds) > 0]] = True
+    places = np.append(np.flatnonzero(starts), len(data))
+    parts = pa.Array.from_buffers(pa.binary(), len(places) - 1, [None, pa.py_buffer(places.astype(np.int32)), pa.py_buffer(joined)])
+    return parts, np.searchsorted(places, bounds)
+
+
+def encode_words(words: list[bytes], lattice: WordLattice, encoder: sentencepiece.SentencePieceProcessor) -> pa.ListArray:
+    """The ids of each word."""
+    texts = [w.decode(errors="replace").replace(" ", SPACE_MARK) for w in words]
+    sizes = np.array([len(t) for t in texts], np.int64)
+    # words of like length need about as many merges
+    order = np.argsort(sizes, kind="stable")
+    short = order[: np.count_nonzero(sizes <= LONGEST_FOLD)]
+    ids, counts = [np.empty(0, np.int32)], [np.empty(0, np.int64)]
+    group = np.cumsum(sizes[short] + 1) // FOLDED
+    for some in np.split(short, np.flatnonzero(np.diff(group)) + 1) if len(short) else ():
+        found = lattice.fold([texts[i] for i in some])
+        ids.append(found[0])
+        counts.append(found[1])
+    for i in order[len(short) :]:
         # a line end before the word keeps the encoder's own first space away from it
-        found = [encoder.encode("\n" + w.decode())[2:] for w in batch["word"].to_pylist()]
-        return pa.record_batch([batch["word"], batch["n"], pa.array(found, pa.list_(pa.int32()))], ["word", "n", "ids"])
-
-    long = map_rows(words.where(~short).select("word", "n"), "word binary, n long, ids array<int>", one_by_one)
-    return folded.select("word", "n", ids.alias("ids")).unionByName(long)
+        found = encoder.encode("\n" + texts[i].replace(SPACE_MARK, " "))[2:]
+        ids.append(np.array(found, np.int32))
+        counts.append(np.array([len(found)]))
+    ends = np.append(0, np.cumsum(np.concatenate(counts))).astype(np.int32)
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    return pa.ListArray.from_arrays(ends, np.concatenate(ids)).take(pa.array(place))
 
 
 def encode(docs: DataFrame, model_file: str) -> DataFrame:
@@ -89,34 +87,21 @@ def encode(docs: DataFrame, model_file: str) -> DataFrame:
     """
     with open(model_file, "rb") as file:
         model = file.read()
-    texts = docs.select("doc_id", "text", utf8(F.col("text")).alias("_text"))
-    counts = settle(count_words(texts.select(F.col("_text").alias("text")), PieceTable.parts), "words")
-    known = settle(encode_words(counts, model), "word-ids")
-    table = frequent_words(known)
-    frequent = docs.sparkSession.sparkContext.broadcast(
-        dict(zip(table["word"].to_pylist(), (np.array(i, np.int32).tobytes() for i in table["ids"].to_pylist()), strict=True))
-    )
-
-    def rare_words(batch: pa.RecordBatch) -> pa.RecordBatch:
-        rare = [list({p for p in PieceTable.parts(t.as_py()) if p not in frequent.value}) for t in batch["_text"]]
-        return pa.record_batch([batch["text_key"], pa.array(rare, pa.list_(pa.binary()))], ["text_key", "rare"])
-
-    # texts without rare words need no join; equal texts share one list of rare words
-    keyed = texts.withColumn("text_key", F.xxhash64("_text"))
-    rare = map_rows(keyed.select("text_key", "_text"), "text_key long, rare array<binary>", rare_words)
-    rare = rare.select("text_key", F.explode("rare").alias("word")).distinct().join(known.select("word", "ids"), "word")
-    rare = rare.groupBy(F.col("text_key").alias("_of")).agg(F.collect_list(F.struct("word", "ids")).alias("_rare"))
-
-    def look_up(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = []
-        for text, rare in zip(batch["_text"], batch["_rare"].to_pylist(), strict=True):
-            own = {r["word"]: np.array(r["ids"], np.int32).tobytes() for r in rare or ()}
-            ids = b"".join([frequent.value.get(p) or own[p] for p in PieceTable.parts(text.as_py())])
-            found.append(np.frombuffer(ids, np.int32))
-        return pa.record_batch([batch["doc_id"], batch["text"], pa.array(found, pa.list_(pa.int32()))], ["doc_id", "text", "ids"])
+    shared = docs.sparkSession.sparkContext.broadcast((model, WordLattice(PieceTable(model))))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, lattice = shared.value
+        encoder = sentencepiece.SentencePieceProcessor(model_proto=model)
+        for batch in batches:
+            for some in _slices(batch, pc.binary_length(batch["text"])):
+                parts, bounds = cut_words(some["text"].cast(pa.binary()).to_pylist())
+                parts = parts.dictionary_encode()
+                found = encode_words(parts.dictionary.to_pylist(), lattice, encoder).take(parts.indices)
+                ids = pa.ListArray.from_arrays(found.offsets.take(pa.array(bounds)), found.values)
+                yield pa.record_batch([*some.columns, ids], ["doc_id", "text", "ids"])
 
     schema = StructType([docs.schema["doc_id"], StructField("text", StringType()), StructField("ids", ArrayType(IntegerType()))])
-    return map_rows(keyed.join(rare, F.col("text_key") == F.col("_of"), "left"), schema, look_up)
+    return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(run, schema)
 
 
 def decode(encoded: DataFrame, model_file: str) -> DataFrame:
@@ -130,12 +115,15 @@ def decode(encoded: DataFrame, model_file: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         loaded = sentencepiece.SentencePieceProcessor(model_proto=model)
-        spelled = [
+        spelled = pa.array([
             bytes([int(loaded.id_to_piece(i)[1:-1], 16)]) if loaded.is_byte(i) else loaded.id_to_piece(i).replace(SPACE_MARK, " ").encode()
             for i in range(len(loaded))
-        ]
+        ])
         for batch in batches:
-            texts = [b"".join([spelled[i] for i in ids or ()])[1:].decode(errors="replace") for ids in batch["ids"].to_pylist()]
-            yield pa.record_batch([*batch.columns, pa.array(texts, pa.string())], [*names, "decoded"])
+            for some in _slices(batch, pc.list_value_length(batch["ids"])):
+                ends = np.cumsum([0, *pc.list_value_length(some["ids"]).fill_null(0).to_pylist()], dtype=np.int32)
+                parts = pa.ListArray.from_arrays(ends, spelled.take(some["ids"].flatten()))
+                texts = [t[1:].decode(errors="replace") for t in pc.binary_join(parts, b"").to_pylist()]
+                yield pa.record_batch([*some.columns, pa.array(texts, pa.string())], [*names, "decoded"])
 
     return encoded.mapInArrow(run, StructType([*encoded.schema.fields, StructField("decoded", StringType())]))

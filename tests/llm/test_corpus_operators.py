@@ -288,6 +288,19 @@ def test_pieces_and_token_counts_equal_the_tokenizer(docs, texts, empty):
     assert pieces.encode(empty, file).count() == token_counts.count_tokens(empty, file).count() == 0
 
 
+def test_pieces_of_odd_words_without_a_shuffle(spark, capsys):
+    file = tokenizer_file("piece_bpe_32k.model")
+    encoder = sentencepiece.SentencePieceProcessor(model_file=file)
+    rng = random.Random(8)
+    # made-up text: characters without a piece, spaces and their mark, very long words
+    parts = ["a", "ing", "the", " ", "  ", "\n", "\t", "é", "漢", "\U0001F600", "\0", "▁"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 40))) for _ in range(300)] + ["ab" * 250, "ab" * 300, "a" * 3000, None]
+    encoded = pieces.encode(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), file)
+    assert all(list(r.ids) == encoder.encode(r.text or "") for r in encoded.collect())
+    encoded.explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
 def test_language_model_learns_order(spark, docs, empty):
     rng = random.Random(6)
     after = {"a": "b", "b": "c", "c": "a"}  # each word follows one other
