@@ -114,7 +114,8 @@ def build_page(df: DataFrame, views: Sequence[Mapping], page_filters: Sequence[M
         counts = sums.where(F.col("view_id") == view["id"]).agg(F.coalesce(F.sum("n"), F.lit(0)).alias("kept_rows"))
         written = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count"))
         found.append(head.join(counts).join(written).join(facts))
-    reduce(lambda a, b: a.unionByName(b), found).coalesce(1).write.json(f"{out}/manifest", ignoreNullFields=False)
-    files_manifest(listing).coalesce(1).write.json(f"{out}/files")
+    # each view's facts are found by tasks of their own; one task only writes the few rows
+    settle(reduce(lambda a, b: a.unionByName(b), found), "page-facts").coalesce(1).write.json(f"{out}/manifest", ignoreNullFields=False)
+    settle(files_manifest(listing), "page-files").coalesce(1).write.json(f"{out}/files")
     numbers = ", ".join(f"{c} double" for c in ("low", "high", "mean", "median", "change_pct"))
     return spark.read.schema(f"view_id string, kind string, filters {FILTERS}, kept_rows bigint, row_count bigint, {numbers}").json(f"{out}/manifest")

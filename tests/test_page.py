@@ -10,8 +10,9 @@ from itertools import combinations
 import pytest
 
 from chartframe.jobs import dashboards, explorer
+from chartframe.plans import page
 from chartframe.plans.page import build_page, view_sums
-from chartframe.session import new_work_dir
+from chartframe.session import new_work_dir, settle
 from tests.conftest import duck
 
 
@@ -37,10 +38,18 @@ def test_page_without_rows(spark):
     orders = spark.createDataFrame([(None, 2.0, "a")], "t timestamp_ntz, x double, k string")
     listing = spark.createDataFrame([], "path string, modified timestamp_ntz, length bigint, is_link boolean, head binary, columns array<string>")
     views = [{"id": "l", "kind": "line", "x": "t"}, {"id": "b", "kind": "bar", "x": "k"}, {"id": "h", "kind": "hist", "x": "x"}]
-    page = lambda value: [(r.view_id, r.kept_rows, r.row_count, r.median) for r in build_page(
+    rows = lambda value: [(r.view_id, r.kept_rows, r.row_count, r.median) for r in build_page(
         orders, views, [{"column": "k", "op": "=", "value": value}], listing, new_work_dir(spark, "test-page")).orderBy("view_id").collect()]
-    assert page("a") == [("b", 1, 1, None), ("h", 1, 1, 2.0), ("l", 1, 0, None)]
-    assert page("none") == [("b", 0, 0, None), ("h", 0, 0, None), ("l", 0, 0, None)]
+    assert rows("a") == [("b", 1, 1, None), ("h", 1, 1, 2.0), ("l", 1, 0, None)]
+    assert rows("none") == [("b", 0, 0, None), ("h", 0, 0, None), ("l", 0, 0, None)]
+
+
+def test_page_facts_are_not_computed_by_one_task(spark, small, monkeypatch):
+    written = []
+    monkeypatch.setattr(page, "settle", lambda df, purpose: written.append(purpose) or settle(df, purpose))
+    dashboards.web_order_manifest(spark, small)
+    # the single task that writes the manifest reads finished facts
+    assert written == ["page-sums", "page-facts", "page-files"]
 
 
 def test_page_scans_its_table_once(spark, small):
