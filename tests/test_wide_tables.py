@@ -52,11 +52,11 @@ def test_wide_profile_equals_one_query_per_column(spark, small):
     assert sorted((r.position, r.column_name) for r in got.values()) == [(i + 1, c) for i, (c, _) in enumerate(columns)]
     finite = lambda v: None if v is None or not math.isfinite(v) else v
     for name, kind in columns:
-        rows, present, distinct = con.execute(f"SELECT count(*), count({name}), count(DISTINCT {name}) FROM machine_log").fetchone()
+        rows, present, distinct = con.execute(f'SELECT count(*), count("{name}"), count(DISTINCT "{name}") FROM machine_log').fetchone()
         r = got[name]
         assert (r.null_pct, r.distinct_count) == (pytest.approx(100 * (rows - present) / rows, abs=0.00501), distinct), name
         if kind in ("BIGINT", "DOUBLE"):
-            values = [float(v) for (v,) in con.execute(f"SELECT {name} FROM machine_log WHERE {name} IS NOT NULL").fetchall()]
+            values = [float(v) for (v,) in con.execute(f'SELECT "{name}" FROM machine_log WHERE "{name}" IS NOT NULL').fetchall()]
             values.sort(key=lambda v: (math.isnan(v), v))
             n = len(values)
             want = [None] * 5
@@ -68,7 +68,7 @@ def test_wide_profile_equals_one_query_per_column(spark, small):
         else:
             assert r.min_value is r.median_value is None
         if kind in ("DATE", "TIMESTAMP"):
-            assert (r.first_time, r.last_time) == con.execute(f"SELECT min({name})::TIMESTAMP, max({name})::TIMESTAMP FROM machine_log").fetchone()
+            assert (r.first_time, r.last_time) == con.execute(f'SELECT min("{name}")::TIMESTAMP, max("{name}")::TIMESTAMP FROM machine_log').fetchone()
 
 
 def test_empty_table_keeps_its_columns(spark):
