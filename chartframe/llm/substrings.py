@@ -31,20 +31,8 @@ RUN = 16
 #: Bits of the filter of hashes that occur in several documents (16 MB).
 FILTER_BITS = 1 << 27
 #: Words that one index holds, unless a single hash has more.
-INDEX_WORDS = 1_000_000
-REMEMBERED = 1_000_000
+INDEX_WORDS = 250_000
 _WORDS = re.compile(rb"[^\x20\x09-\x0D]+")
-
-
-class _WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > REMEMBERED:
-            self.clear()
-        self[word] = found = xxhash.xxh64_intdigest(word)
-        return found
-
-
-_HASHES = _WordHashes()
 _BASE = 0x9E3779B97F4A7C15
 _POWERS = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
@@ -76,7 +64,7 @@ def segments(words: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray, n
     if len(words) < window:
         return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),)
     run = min(RUN, window)
-    low = run_hashes(np.fromiter(map(_HASHES.__getitem__, words), np.uint64, len(words)), run)
+    low = run_hashes(np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)), run)
     width, reach = window - run + 1, 1
     while reach < width:  # smallest of 1, 2, 4, .. neighbours
         step = min(reach, width - reach)
@@ -179,15 +167,17 @@ def _search_shards(window: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         waiting, size = [], 0
         for batch in batches:
-            waiting.append(batch)
-            size += int(batch["passage"].str.len().sum()) // 6
-            if size >= INDEX_WORDS:
-                rows = pd.concat(waiting, ignore_index=True)
-                whole = (rows["shard"] != rows["shard"].iloc[-1]).to_numpy()
-                if whole.any():
-                    yield searched(rows[whole].reset_index(drop=True))
-                    waiting = [rows[~whole]]
-                    size = int(waiting[0]["passage"].str.len().sum()) // 6
+            ends = batch["passage"].str.len().cumsum() // 6
+            for _, part in batch.groupby(ends // INDEX_WORDS):
+                waiting.append(part)
+                size += int(part["passage"].str.len().sum()) // 6
+                if size >= INDEX_WORDS:
+                    rows = pd.concat(waiting, ignore_index=True)
+                    whole = (rows["shard"] != rows["shard"].iloc[-1]).to_numpy()
+                    if whole.any():
+                        yield searched(rows[whole].reset_index(drop=True))
+                        waiting = [rows[~whole]]
+                        size = int(waiting[0]["passage"].str.len().sum()) // 6
         if waiting:
             yield searched(pd.concat(waiting, ignore_index=True))
 

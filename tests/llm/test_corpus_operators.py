@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -278,6 +279,28 @@ def test_repeats_are_removed_like_brute_force(docs, texts, empty):
     assert substrings.remove_repeats(empty).count() == 0
 
 
+def test_repeats_are_searched_a_few_words_at_a_time(monkeypatch):
+    """A large batch is not indexed as a whole, and its results are those of a search of all passages."""
+    rng, indexed, search = random.Random(6), [], substrings.repeated_windows
+
+    def counted(passages, owners, window):
+        indexed.append(sum(len(p.split()) for p in passages))
+        return search(passages, owners, window)
+
+    rows = []
+    for shard in range(100):
+        shared = [b"%05d" % rng.randrange(99_999) for _ in range(55)]
+        rows += [(shard, b" ".join([b"%05d" % owner, *shared]), owner) for owner in range(3)]
+    rows = pd.DataFrame(rows, columns=["shard", "passage", "owner"]).assign(key=range(300))
+    monkeypatch.setattr(substrings, "repeated_windows", counted)
+    monkeypatch.setattr(substrings, "INDEX_WORDS", 1000)
+    found = pd.concat(substrings._search_shards(50)(iter([rows])))
+    first, last = search(rows["passage"].to_list(), rows["owner"].to_numpy(), 50)
+    assert found["key"].to_list() == list(range(300)) and (first >= 0).sum() == 200
+    assert found["first"].to_list() == first.tolist() and found["last"].to_list() == last.tolist()
+    assert sum(indexed) == 300 * 56 and max(indexed) <= 2 * 1000
+
+
 def test_pieces_and_token_counts_equal_the_tokenizer(docs, texts, empty):
     file = tokenizer_file("piece_bpe_32k.model")
     encoder = sentencepiece.SentencePieceProcessor(model_file=file)
