@@ -147,3 +147,22 @@ def test_full_profile_has_all_tops_correlations_and_notes(spark, small, tmp_path
     assert "quantity" in found and "unit_price" in found
     notes = {(*k, n["kind"], n["detail"]) for k, r in got.items() for n in r["notes"] or []}
     assert notes and notes == {tuple(r) for r in quality_findings(spark, str(tmp_path)).collect()}
+
+
+def explained(df, capsys):
+    capsys.readouterr()
+    df.explain()
+    return capsys.readouterr().out
+
+
+def test_number_figures_need_no_sorted_values(spark, capsys):
+    df = spark.range(100).select("id", (F.col("id") / 7).alias("share"))
+    assert "SortAggregate" not in explained(profile.profile_counts(df, "t", medians=False), capsys)
+
+
+def test_medians_with_and_without_nan(spark):
+    nan = float("nan")
+    df = spark.createDataFrame([(1.0, nan, 1.0, 5), (3.0, nan, nan, 6), (2.0, nan, 2.0, 7), (2.5, None, nan, None)],
+                               "plain double, none double, some double, whole long")
+    got = {r["column_name"]: (repr(r["median"]), r["median_no_nan"]) for r in profile.profile_counts(df, "t").collect()}
+    assert got == {"plain": ("2.25", 2.25), "none": ("nan", None), "some": ("nan", 1.5), "whole": ("6.0", 6.0)}
