@@ -160,6 +160,15 @@ def test_number_figures_need_no_sorted_values(spark, capsys):
     assert "SortAggregate" not in explained(profile.profile_counts(df, "t", medians=False), capsys)
 
 
+def test_repeated_texts_are_checked_once(spark, capsys):
+    texts = F.element_at(F.array(*map(F.lit, ["12", "$7", "n/a", "1,250", "12"])), (F.col("id") % 5 + 1).cast("int"))
+    signals = text_kinds.text_signals(spark.range(50).select(texts.alias("price"), F.lit("x").alias("same")))
+    assert explained(signals, capsys).count("Range (") == 1  # one reading gives the texts and their counts
+    (found,) = signals.collect()
+    assert (found.total, found.parsed, found.num, found.sym) == (50, 0, 40, 20)
+    assert (found.mean_length, found.sym_example, found.odd_example, found.is_date) == (2.8, "$7", "n/a", False)
+
+
 def test_medians_with_and_without_nan(spark):
     nan = float("nan")
     df = spark.createDataFrame([(1.0, nan, 1.0, 5), (3.0, nan, nan, 6), (2.0, nan, 2.0, 7), (2.5, None, nan, None)],
