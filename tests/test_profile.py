@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
 from chartframe.functions.rules import default_aggregate_of
-from chartframe.operators import profile, recommend, text_kinds
+from chartframe.operators import profile, recommend, text_kinds, value_counts
 
 PROFILE = ("column_name string, family string, data_type string, integer boolean, rows bigint, non_null bigint, "
            "distinct_count bigint, min_value double, max_value double")
@@ -175,3 +176,24 @@ def test_medians_with_and_without_nan(spark):
                                "plain double, none double, some double, whole long")
     got = {r["column_name"]: (repr(r["median"]), r["median_no_nan"]) for r in profile.profile_counts(df, "t").collect()}
     assert got == {"plain": ("2.25", 2.25), "none": ("nan", None), "some": ("nan", 1.5), "whole": ("6.0", 6.0)}
+
+
+def test_different_values_are_counted_in_more_tasks_for_larger_tables(spark, capsys):
+    for partitions in (4, 12):
+        df = spark.range(0, 600, 1, partitions).select("id", (F.col("id") / 7).alias("share"), F.col("id").cast("string").alias("name"))
+        for found in (profile.profile_counts(df, "t", medians=False), profile.distinct_counts(df), text_kinds.text_signals(df)):
+            # from the bottom of the plan: values reach an aggregate only after they are dealt over the tasks
+            steps = explained(found, capsys).split("MapInArrow")[:-1]
+            assert steps
+            for above in steps:
+                nearest = re.findall(r"HashAggregate|Exchange .*", above)[-1]
+                assert f"{value_counts.TASKS_PER_PARTITION * partitions})" in nearest
+
+
+def test_values_repeated_in_several_stretches_count_once(spark, monkeypatch):
+    monkeypatch.setattr(value_counts, "STRETCH_BYTES", 1)
+    df = spark.range(0, 40_000, 1, 2).select(
+        (F.col("id") % 7).alias("whole"), F.when(F.col("id") % 3 > 0, F.col("id") % 5 / 4).alias("share"),
+        F.when(F.col("id") % 2 > 0, F.concat(F.lit("x"), F.col("id") % 9)).alias("name"))
+    got = {r["column_name"]: (r["rows"], r["non_null"], r["distinct_count"], r["median"]) for r in profile.profile_counts(df, "t").collect()}
+    assert got == {"whole": (40_000, 40_000, 7, 3.0), "share": (40_000, 26_666, 5, 0.5), "name": (40_000, 20_000, 9, None)}
